@@ -237,3 +237,24 @@ def day_histograms(daily: DataFrame) -> DataFrame:
     """Equal-width histograms of the daily report's eleven distributions."""
     dist = report_distributions(daily)
     return histogram(dist.select("variable", "value", "bins"), F.col("bins"))
+
+
+# Daily columns whose per-participant medians the profile reports.
+PROFILE_MEDIANS = {
+    "hr_mean_24hr": "median_hr",
+    "stress_mean_24hr": "median_stress",
+    "steps_sumsteps_24hr": "median_steps",
+    "hrv_rmssd_24hr": "median_rmssd",
+}
+
+
+def participant_profile(daily: DataFrame, min_pct: float = 70.0) -> DataFrame:
+    """Observed days, valid days and exact medians of daily values per participant.
+
+    One grouped aggregation by participant; each median collects only that
+    participant's daily values.
+    """
+    aggs = [F.count_distinct("date").alias("n_days"),
+            F.count_if(F.col("adherence_weartimepc_24hr") >= min_pct).cast("long").alias("n_valid_days")]
+    aggs += [F.median(F.col(c)).alias(name) for c, name in PROFILE_MEDIANS.items()]
+    return daily.groupBy("participant_id").agg(*aggs)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pulsegrid.operators import clean as C
 from pulsegrid.operators import dedupe as D
 from pulsegrid.operators import quality as Q
-from pulsegrid.plans.common import clean_samples
+from pulsegrid.plans.common import KEPT_SAMPLES_SQL, clean_samples
 from pulsegrid.sources.tables import device_samples
 
 KEY = ["participant_id", "data_type", "unixTimestampInMs"]
@@ -68,8 +68,13 @@ def qc_counts(spark: SparkSession, root: str) -> DataFrame:
     return Q.qc_counts(kept(spark, root))
 
 
-def qc_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return Q.qc_coverage(clean_samples(spark, root, clock="local"))
+def qc_coverage(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the coverage table under ``out`` and return it as stored."""
+    from pulsegrid.session import scratch_path
+
+    out = out or scratch_path(spark, "qc-coverage")
+    Q.qc_coverage(clean_samples(spark, root, clock="local")).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def raw_overview(spark: SparkSession, root: str) -> DataFrame:
@@ -93,3 +98,126 @@ def loading_report(spark: SparkSession, root: str) -> DataFrame:
 def clean_observations(spark: SparkSession, root: str) -> DataFrame:
     """The clean observation table: kept samples with UTC and local time columns."""
     return clean_samples(spark, root, clock="local")
+
+
+def write_by_type(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write kept samples split by type and return (data_type, type_key, n_rows)."""
+    from pulsegrid.session import scratch_path
+    from pulsegrid.sources.stage import type_partition_counts
+    from pulsegrid.sources.stage import write_by_type as write_split
+
+    out = out or scratch_path(spark, "by-type")
+    write_split(kept(spark, root), out)
+    return type_partition_counts(spark.read.parquet(out).drop("type_key"))
+
+
+def observation_cleaning(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validate, clean and store the sample table; return the stored clean table.
+
+    Fails before writing if the raw table is empty or has no numeric
+    timestamp.  Writes under ``out``: ``clean_observations`` (whole, replacing
+    an earlier one), ``clean_by_type`` (one partition per type key) and
+    ``qc_coverage``.
+    """
+    from pulsegrid.session import scratch_path
+    from pulsegrid.sources.stage import write_by_type as write_split
+    from pulsegrid.sources.stage import write_stage
+
+    raw = device_samples(spark, root)
+    C.validate_observations(raw)
+    out = out or scratch_path(spark, "clean")
+    write_stage(clean_samples(spark, root, clock="local"), f"{out}/clean_observations")
+    clean = spark.read.parquet(f"{out}/clean_observations")
+    write_split(clean, f"{out}/clean_by_type")
+    write_stage(Q.qc_coverage(clean), f"{out}/qc_coverage")
+    return clean
+
+
+# ---------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views by their names;
+# tests compare each query with its statement.
+
+DEDUPE_OBSERVATIONS_SQL = KEPT_SAMPLES_SQL + """
+SELECT * EXCLUDE (ts, d) FROM kept"""
+
+DEDUPE_AUDIT_SQL = """
+SELECT count(*) AS n_rows_before,
+       (SELECT count(*) FROM (SELECT DISTINCT participant_id, data_type, unixTimestampInMs
+                              FROM device_samples)) AS n_rows_after,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT participant_id, data_type,
+                   unixTimestampInMs FROM device_samples)) AS n_removed
+FROM device_samples"""
+
+ADD_UTC_TIME_SQL = KEPT_SAMPLES_SQL + """
+SELECT participant_id, data_type, unixTimestampInMs, ts AS ts_utc, d AS date_utc,
+       CAST(hour(ts) AS INTEGER) AS hour_utc
+FROM kept"""
+
+CLEAN_TIMEZONE_SQL = KEPT_SAMPLES_SQL + """
+SELECT participant_id, data_type, unixTimestampInMs, NULLIF(trim(timezone), '') AS timezone
+FROM kept"""
+
+ADD_LOCAL_TIME_SQL = KEPT_SAMPLES_SQL + """
+, zoned AS (
+  SELECT *, CASE WHEN unixTimestampInMs IS NOT NULL
+                  AND NULLIF(trim(timezone), '') IN (
+                      SELECT name FROM pg_timezone_names()
+                      WHERE name LIKE '%/%' OR name IN ('UTC', 'GMT'))
+             THEN trim(timezone) END AS zone
+  FROM kept
+)
+SELECT participant_id, data_type, unixTimestampInMs,
+       CASE WHEN zone IS NULL THEN ts ELSE timezone(zone, CAST(ts AS TIMESTAMPTZ)) END AS ts_local,
+       CAST(CASE WHEN zone IS NULL THEN ts ELSE timezone(zone, CAST(ts AS TIMESTAMPTZ)) END AS DATE)
+         AS date_local,
+       CAST(hour(CASE WHEN zone IS NULL THEN ts ELSE timezone(zone, CAST(ts AS TIMESTAMPTZ)) END)
+            AS INTEGER) AS hour_local,
+       coalesce(zone, 'UTC_fallback') AS timezone_used
+FROM zoned"""
+
+VALIDATE_OBSERVATIONS_SQL = """
+SELECT count(*) AS n_rows, count(unixTimestampInMs) AS n_with_timestamp,
+       count(*) > 0 AND count(unixTimestampInMs) > 0 AS passed
+FROM device_samples"""
+
+PLAUSIBLE_SAMPLES_SQL = KEPT_SAMPLES_SQL + """
+SELECT participant_id, data_type, unixTimestampInMs,
+       CASE data_type WHEN 'garmin-device-bbi' THEN bbi
+                      WHEN 'garmin-device-stress' THEN stressLevel
+                      ELSE beatsPerMinute END AS value
+FROM kept
+WHERE (data_type = 'garmin-device-bbi' AND bbi BETWEEN 300 AND 2000)
+   OR (data_type = 'garmin-device-stress' AND stressLevel BETWEEN 1 AND 100)
+   OR (data_type = 'garmin-device-heart-rate' AND beatsPerMinute BETWEEN 20 AND 250)"""
+
+STRESS_BANDS_SQL = KEPT_SAMPLES_SQL + """
+SELECT participant_id, unixTimestampInMs, stressLevel,
+       CAST(stressLevel BETWEEN 1 AND 25 AS INTEGER) AS stress_rest_flag,
+       CAST(stressLevel BETWEEN 26 AND 50 AS INTEGER) AS stress_low_flag,
+       CAST(stressLevel BETWEEN 51 AND 75 AS INTEGER) AS stress_medium_flag,
+       CAST(stressLevel BETWEEN 76 AND 100 AS INTEGER) AS stress_high_flag
+FROM kept WHERE data_type = 'garmin-device-stress' AND stressLevel BETWEEN 1 AND 100"""
+
+QC_COUNTS_SQL = KEPT_SAMPLES_SQL + """
+SELECT participant_id, data_type, count(*) AS n_rows FROM kept GROUP BY ALL"""
+
+RAW_OVERVIEW_SQL = KEPT_SAMPLES_SQL + """
+SELECT 'Rows' AS metric, count(*) AS value FROM kept
+UNION ALL SELECT 'Columns', 16
+UNION ALL SELECT 'Participants', count(DISTINCT participant_id) FROM kept
+UNION ALL SELECT 'Data types', count(DISTINCT data_type) FROM kept"""
+
+ROWS_PER_PARTICIPANT_SQL = KEPT_SAMPLES_SQL + """
+SELECT participant_id, count(*) AS n_rows FROM kept GROUP BY ALL ORDER BY n_rows DESC"""
+
+PARTICIPANTS_PER_TYPE_SQL = KEPT_SAMPLES_SQL + """
+SELECT data_type, count(DISTINCT participant_id) AS n_participants
+FROM kept GROUP BY ALL ORDER BY n_participants DESC"""
+
+LOADING_REPORT_SQL = KEPT_SAMPLES_SQL + """
+SELECT 'overview' AS section, 'Rows' AS item, count(*) AS value FROM kept
+UNION ALL SELECT 'overview', 'Columns', 16
+UNION ALL SELECT 'overview', 'Participants', count(DISTINCT participant_id) FROM kept
+UNION ALL SELECT 'overview', 'Data types', count(DISTINCT data_type) FROM kept
+UNION ALL SELECT 'participant', participant_id, count(*) FROM kept GROUP BY participant_id
+UNION ALL SELECT 'data_type', data_type, count(DISTINCT participant_id) FROM kept GROUP BY data_type"""
