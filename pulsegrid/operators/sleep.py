@@ -59,7 +59,8 @@ def minute_signals(kept: DataFrame, spark: SparkSession | None = None,
     out.  One grouped aggregation, partially aggregated before the shuffle.
     """
     ms = F.col("unixTimestampInMs")
-    rows = kept.filter(ms.isNotNull()).withColumn("minute_ms", floor_ms(ms, MS_PER_MINUTE))
+    rows = (kept.filter(ms.isNotNull() & F.col(PID).isNotNull())
+                .withColumn("minute_ms", floor_ms(ms, MS_PER_MINUTE)))
     bpm, bbi = F.col("beatsPerMinute"), F.col("bbi")
     worn = F.coalesce(bbi > 0, F.lit(False)) | F.coalesce(bpm > 30, F.lit(False))
     aggs = [F.bool_or(worn).alias("wear_raw"),
@@ -99,17 +100,22 @@ def densify_minutes(signals: DataFrame) -> DataFrame:
     return joined.withColumn("wear_raw", F.coalesce("wear_raw", F.lit(False)))
 
 
-def _with_halo(grid: DataFrame, width: int, columns: list[str]) -> DataFrame:
-    """Grid rows plus copies of each chunk's edge minutes in the adjacent chunks."""
+def _with_halo(grid: DataFrame, width: int) -> DataFrame:
+    """Grid rows plus copies of each chunk's edge minutes in the adjacent chunks.
+
+    One pass: every row explodes into its own chunk and, for the first and
+    last ``width`` minutes of a chunk, into the neighbouring chunk as a halo
+    row.  No branch of the plan is computed twice.
+    """
     pos = ((F.col("minute_ms") - chunk_start_ms(F.col("chunk"))) / MS_PER_MINUTE).cast("int")
-    base = grid.withColumn("_halo", F.lit(False))
-    edge = grid.select(PID, "chunk", "minute_ms", *columns).withColumn("_pos", pos)
-    before = (edge.filter(F.col("_pos") >= MINUTES_PER_DAY - width)
-                  .withColumn("chunk", F.col("chunk") + 1))
-    after = (edge.filter(F.col("_pos") < width)
-                 .withColumn("chunk", F.col("chunk") - 1))
-    halo = before.unionByName(after).drop("_pos").withColumn("_halo", F.lit(True))
-    return base.unionByName(halo, allowMissingColumns=True)
+    chunk = F.col("chunk")
+    targets = F.array(
+        F.struct(chunk.alias("c"), F.lit(False).alias("h")),
+        F.when(pos >= MINUTES_PER_DAY - width, F.struct((chunk + 1).alias("c"), F.lit(True).alias("h"))),
+        F.when(pos < width, F.struct((chunk - 1).alias("c"), F.lit(True).alias("h"))))
+    exploded = grid.withColumn("_t", F.explode(F.filter(targets, lambda t: t.isNotNull())))
+    return (exploded.withColumn("chunk", F.col("_t.c")).withColumn("_halo", F.col("_t.h"))
+                    .drop("_t"))
 
 
 def smooth_wear(grid: DataFrame, half: int = 5, share: float = 0.5) -> DataFrame:
@@ -119,7 +125,7 @@ def smooth_wear(grid: DataFrame, half: int = 5, share: float = 0.5) -> DataFrame
     minutes let the frame cross chunk boundaries without a window over the
     participant's whole history.
     """
-    extended = _with_halo(grid, half, ["wear_raw"])
+    extended = _with_halo(grid, half)
     w = Window.partitionBy(PID, "chunk").orderBy("minute_ms").rowsBetween(-half, half)
     smoothed = extended.withColumn(
         "wear", F.avg(F.col("wear_raw").cast("int")).over(w) >= share)
@@ -270,8 +276,15 @@ def minute_states(kept: DataFrame, spark: SparkSession | None = None, clock: str
                   zc_max: float = 50.0, hr_max: float = 70.0,
                   sleep_half: int = 2, sleep_share: float = 0.6,
                   max_gap: int = 10, min_run: int = 20) -> DataFrame:
-    """The whole minute table: grid, signals, night, every sleep step, state, period."""
+    """The whole minute table: grid, signals, night, every sleep step, state, period.
+
+    The minute signals feed both the grid's span and the grid itself, so
+    they are checkpointed (written to the session's checkpoint folder) when
+    one is configured; the samples are then deduplicated and aggregated once.
+    """
     signals = minute_signals(kept, spark, with_zone=(clock == "local"))
+    if spark is not None and spark.sparkContext.getCheckpointDir():
+        signals = signals.checkpoint(eager=True)
     grid = smooth_wear(densify_minutes(signals), wear_half, wear_share)
     if clock == "local":
         grid = carry_zone(grid)
