@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from pulsegrid.plans import daily, reports, samples
+from pulsegrid.plans import daily, reports, samples, sleep
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = {
@@ -45,6 +45,17 @@ CASES = {
     "valid_days": (reports.valid_days, reports.VALID_DAYS_SQL),
     "missingness": (reports.missingness, reports.MISSINGNESS_SQL),
     "column_summary": (reports.column_summary, reports.COLUMN_SUMMARY_SQL),
+    "minute_signals": (sleep.minute_signals, sleep.MINUTE_SIGNALS_SQL),
+    "minute_wear": (sleep.minute_wear, sleep.MINUTE_WEAR_SQL),
+    "minute_features": (sleep.minute_features, sleep.MINUTE_FEATURES_SQL),
+    "sleep_candidates": (sleep.sleep_candidates, sleep.SLEEP_CANDIDATES_SQL),
+    "smooth_sleep": (sleep.smooth_sleep, sleep.SMOOTH_SLEEP_SQL),
+    "bridge_gaps": (sleep.bridge_gaps, sleep.BRIDGE_GAPS_SQL),
+    "keep_long_runs": (sleep.keep_long_runs, sleep.KEEP_LONG_RUNS_SQL),
+    "classify_minutes": (sleep.classify_minutes, sleep.CLASSIFY_MINUTES_SQL),
+    "assign_periods": (sleep.assign_periods, sleep.ASSIGN_PERIODS_SQL),
+    "period_summary": (sleep.period_summary, sleep.PERIOD_SUMMARY_SQL),
+    "daily_state_summary": (sleep.daily_state_summary, sleep.DAILY_STATE_SUMMARY_SQL),
 }
 
 
