@@ -109,3 +109,51 @@ def end_to_end_daily_run(spark: SparkSession, root: str, out: str | None = None)
     daily = spark.read.parquet(f"{out}/daily_all")
     write_stage(M.duplicate_days(daily), f"{out}/daily_duplicate_check")
     return daily
+
+
+# ---------------------------------------------------------- reference SQL
+# DuckDB statements over export_files, line by line.
+
+_EXPORT_CTES = r"""
+WITH f AS (
+  SELECT path, content FROM export_files
+  WHERE len(string_split(path, '/')) = 4
+    AND starts_with(string_split(path, '/')[3], 'garmin-')
+    AND ends_with(lower(string_split(path, '/')[4]), '.csv')
+), l AS (
+  SELECT path, generate_subscripts(string_split(content, chr(10)), 1) AS line_no,
+         unnest(string_split(content, chr(10))) AS raw_line
+  FROM f
+), l2 AS (
+  SELECT path, line_no, regexp_replace(raw_line, '\r$', '') AS line FROM l
+), h AS (
+  SELECT path, min(line_no) AS hpos FROM l2
+  WHERE line_no <= 200 AND starts_with(line, 'timezone,unixTimestampInMs,isoDate,deviceType')
+  GROUP BY path
+), hdr AS (
+  SELECT h.path, h.hpos, l2.line AS header FROM h JOIN l2 ON l2.path = h.path AND l2.line_no = h.hpos
+), cols AS (
+  SELECT path, generate_subscripts(string_split(header, ','), 1) AS ci,
+         unnest(string_split(header, ',')) AS col FROM hdr
+), data AS (
+  SELECT l2.path, l2.line_no, string_split(l2.line, ',') AS fields
+  FROM l2 JOIN h ON l2.path = h.path WHERE l2.line_no > h.hpos AND trim(l2.line) <> ''
+)"""
+
+DISCOVER_EXPORTS_SQL = _EXPORT_CTES + "\nSELECT path FROM f"
+
+EXPORT_PROVENANCE_SQL = _EXPORT_CTES + """
+SELECT path, string_split(path, '/')[2] AS participant_id, string_split(path, '/')[2] AS participant_folder,
+       string_split(path, '/')[1] AS batch_folder, string_split(path, '/')[3] AS data_type,
+       string_split(path, '/')[4] AS source_file, path AS source_path
+FROM f"""
+
+READ_EXPORTS_SQL = _EXPORT_CTES + """
+SELECT d.path, CAST(d.line_no AS INTEGER) AS line_no, trim(c.col) AS "column",
+       CASE WHEN trim(d.fields[c.ci]) IN ('', 'NA') THEN NULL ELSE trim(d.fields[c.ci]) END AS value
+FROM data d JOIN cols c ON c.path = d.path"""
+
+SKIPPED_EXPORT_FILES_SQL = _EXPORT_CTES + """
+SELECT f.path, CASE WHEN h.path IS NULL THEN 'no_header' ELSE 'no_rows' END AS reason
+FROM f LEFT JOIN h ON h.path = f.path
+WHERE h.path IS NULL OR NOT EXISTS (SELECT 1 FROM data WHERE data.path = f.path)"""

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from pulsegrid.plans import daily, reports, samples, sleep
+from pulsegrid.plans import daily, exports, reports, samples, sleep
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = {
@@ -45,6 +45,10 @@ CASES = {
     "valid_days": (reports.valid_days, reports.VALID_DAYS_SQL),
     "missingness": (reports.missingness, reports.MISSINGNESS_SQL),
     "column_summary": (reports.column_summary, reports.COLUMN_SUMMARY_SQL),
+    "discover_exports": (exports.discover_exports, exports.DISCOVER_EXPORTS_SQL),
+    "export_provenance": (exports.export_provenance, exports.EXPORT_PROVENANCE_SQL),
+    "read_exports": (exports.read_exports, exports.READ_EXPORTS_SQL),
+    "skipped_export_files": (exports.skipped_export_files, exports.SKIPPED_EXPORT_FILES_SQL),
     "minute_signals": (sleep.minute_signals, sleep.MINUTE_SIGNALS_SQL),
     "minute_wear": (sleep.minute_wear, sleep.MINUTE_WEAR_SQL),
     "minute_features": (sleep.minute_features, sleep.MINUTE_FEATURES_SQL),
