@@ -257,3 +257,17 @@ def test_periods_continue_across_chunks(spark):
             pid, prev = pid + 1, state
         expected.append(pid)
     assert [p for _, p in ordered] == expected
+
+
+def test_local_night_is_shorter_at_spring_change(spark):
+    # London moves to summer time at 01:00 UTC on 2024-03-31, so the night
+    # from 20:00 to 12:00 local time lasts 15 hours instead of 16.
+    start = 1711821600000  # 2024-03-30 18:00 UTC
+    rows = [("P1", "b", "garmin-device-heart-rate", "h.csv", i, "Europe/London", start + i * MIN,
+             None, None, None, 60.0, None, None, None, None, None) for i in range(20 * 60)]
+    states = W.minute_states(spark.createDataFrame(rows, SAMPLE_SCHEMA), spark, clock="local")
+    night = states.filter(F.col("in_night") & (F.col("monitoring_date") == date(2024, 3, 31)))
+    assert night.count() == 15 * 60
+    utc = W.minute_states(spark.createDataFrame(rows, SAMPLE_SCHEMA), spark)
+    utc_night = utc.filter(F.col("in_night") & (F.col("monitoring_date") == date(2024, 3, 31)))
+    assert utc_night.count() == 16 * 60
