@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm import mixing, ngram_join, pii, queries, quality_rules
+from pulsegrid.llm import mixing, ngram_join, packing, pii, queries, quality_rules
 from pulsegrid.session import scratch_path
 from pulsegrid.sources.tables import read_table
 
@@ -39,11 +39,17 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return docs.join(taken, "doc_id").withColumn("time", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
 
 
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Training sequences by piece; the result of the pipeline."""
+    return packing.pack_documents(docs, queries.tokenizer_file())
+
+
 STAGES = [
     ("quality rules", keep_quality),
     ("n-gram Jaccard join", keep_one_of_similar),
     ("personal data", replace_personal_data),
     ("source mixing", mix_to_targets),
+    ("packing", pack_sequences),
 ]
 
 

@@ -10,8 +10,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
-from pulsegrid.llm import chat, mixing, ngram_join, pii, quality_rules
+from pulsegrid.llm import (language_id, mixing, ngram_join, packing, pii, quality_model, quality_rules,
+                           token_counts, vector_search)
 from pulsegrid.sources.tables import read_table
 
 #: Key of the pseudonyms; set the variable to a secret of your own in production.
@@ -43,3 +45,34 @@ def judged_documents(spark: SparkSession, root: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents with pseudonyms instead of personal data."""
     return pii.pseudonymise(read_table(spark, root, "documents"), PSEUDONYM_KEY).select("doc_id", "text", "n_replaced")
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A public tokenizer below the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def best_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector."""
+    vectors = vector_search.whole_vectors(read_table(spark, root, "embeddings"))
+    return vector_search.top_products(vectors, F.col("vec_id") % 100 == 0)
+
+
+def scored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document, learnt from the labelled ones."""
+    return quality_model.score_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The predicted language of every document."""
+    return language_id.identify_languages(read_table(spark, root, "documents"))
+
+
+def token_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Documents and tokens that every context limit keeps and cuts."""
+    return token_counts.token_counts(read_table(spark, root, "documents"), tokenizer_file())
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Training sequences of at most 4,096 tokens, by piece."""
+    return packing.pack_documents(read_table(spark, root, "documents"), tokenizer_file())
