@@ -16,8 +16,8 @@ threshold.  The join is exact and proceeds in four steps:
    as its remaining lengths can't reach the threshold.
 
 Groups of many similar sets don't produce all their pairs: each n-gram first
-links its sets to one of them, and only sets that are still in different groups
-are compared further.
+links its sets to one of them, its hub, and only sets that are still in different
+groups are compared further.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ NGRAM_WORDS = 5
 PERCENT = 75
 #: N-grams that one task of the inverted index holds on average.
 BLOCK_NGRAMS = 1 << 21
+#: Rounds in which n-grams link their sets to one of them before groups are compared.
+HUB_ROUNDS = 2
 _TOP = (1 << 23) - 1
 
 
@@ -252,6 +254,14 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "n_a", "n_b", "grams_a", "grams_b").mapInArrow(run, "a long, b long"))
 
 
+def _labelled(posted: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """(gram, x, part): each set's group so far, at first the set itself."""
+    if groups is None:
+        return posted.withColumn("part", F.col("x.set_id"))
+    return (posted.join(groups, F.col("x.set_id") == groups.node, "left")
+            .select("gram", "x", F.coalesce("component", "x.set_id").alias("part")))
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       words: int = NGRAM_WORDS, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``docs``.
@@ -267,20 +277,31 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = _shared_ngrams(_index(docs, text_col, words, blocks), blocks)
     sets = _candidate_sets(shared, percent).checkpoint()
 
-    posted = sets.select(F.explode(F.slice("grams", 1, F.col("k"))).alias("gram"), "set_id", "n")
-    near = F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
-    hubs = posted.groupBy("gram").agg(F.min(F.struct("set_id", "n")).alias("hub"), F.count(F.lit(1)).alias("c")).where("c > 1")
-    pairs = (posted.join(hubs, "gram").select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b"), "n", F.col("hub.n").alias("m"))
-             .where(near & F.expr("a <> b")).select("a", "b").distinct())
-    links = _links(pairs, sets, percent).checkpoint()
-    groups = connected_components(links)
-
-    labelled = (posted.join(groups, posted.set_id == groups.node, "left")
-                .select("gram", "set_id", "n", F.coalesce("component", "set_id").alias("part")))
-    mixed = labelled.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("gram")
-    open_ = labelled.join(mixed, "gram").checkpoint()
-    other = open_.select("gram", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("part").alias("part_b"))
-    pairs = open_.join(other, "gram").where(near & F.expr("part < part_b")).select(F.col("set_id").alias("a"), "b").distinct()
+    # No pair shares more than what is left from its first common n-gram on.
+    posted = (sets.select("set_id", "n", F.size("grams").alias("shared"), F.posexplode(F.slice("grams", 1, F.col("k"))).alias("at", "gram"))
+              .select("gram", F.struct("set_id", "n", (F.col("shared") - F.col("at")).alias("left")).alias("x")))
+    near = F.expr(f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) AND "
+                  f"{100 + percent} * least(x.left, y.left) >= {percent} * (x.n + y.n)")
+    links = groups = None
+    for turn in range(HUB_ROUNDS):
+        rows = _labelled(posted, groups)
+        # At first all n-grams of a group choose the same hub, then each one of its own.
+        chance = F.xxhash64("x.set_id", F.col("gram") if turn else F.lit(0))
+        hubs = rows.groupBy("gram").agg(F.min_by(F.struct("x", "part"), chance).alias("hub"))
+        pairs = (rows.join(hubs, "gram").select("x", "part", F.col("hub.x").alias("y"), F.col("hub.part").alias("part_y"))
+                 .where(near & F.expr("part <> part_y")).select(F.col("y.set_id").alias("a"), F.col("x.set_id").alias("b")).distinct())
+        found = _links(pairs, sets, percent).checkpoint()
+        links = found if links is None else links.union(found)
+        groups = connected_components(links)
+
+    # What is left are pairs of different groups; one of the two isn't in its n-gram's main group.
+    rows = _labelled(posted, groups).checkpoint()
+    main = (rows.groupBy("gram", "part").agg(F.count(F.lit(1)).alias("c")).groupBy("gram")
+            .agg(F.max_by("part", F.struct("c", "part")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1"))
+    rows = rows.join(main, "gram").select("gram", "x", "part", (F.col("part") == F.col("main")).alias("inner"))
+    other = rows.select("gram", F.col("x").alias("y"), F.col("part").alias("part_y"), F.col("inner").alias("inner_y"))
+    pairs = (rows.where("NOT inner").join(other, "gram").where(near & F.expr("part <> part_y AND (inner_y OR part < part_y)"))
+             .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
     groups = connected_components(links.union(_links(pairs, sets, percent)))
 
     labelled = (ids.join(groups, ids.set_id == groups.node, "left")
