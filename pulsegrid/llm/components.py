@@ -19,17 +19,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b"))
     stars = (ends.where("a IS NOT NULL AND b IS NOT NULL AND a <> b")
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint())
-    while True:
+    # Distinct edges are equal if their number and the sum of their hashes are.
+    state = lambda x: x.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+    before = state(stars)
+    while before[0]:
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        stars = (large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .union(least.select("a", F.col("m").alias("b"))).distinct().checkpoint())
+        after = state(stars)
         # A forest of stars no longer changes.
-        if small.exceptAll(stars).isEmpty() and stars.exceptAll(small).isEmpty():
+        if after == before:
             break
-        stars = small
+        before = after
     return (stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .union(stars.select("b", "b").distinct()))

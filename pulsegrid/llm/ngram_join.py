@@ -254,6 +254,11 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "n_a", "n_b", "grams_a", "grams_b").mapInArrow(run, "a long, b long"))
 
 
+def _hub_labels(links: DataFrame) -> DataFrame:
+    """Label each linked set with the smallest hub it is linked to."""
+    return links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("component"))
+
+
 def _labelled(posted: DataFrame, groups: DataFrame | None) -> DataFrame:
     """(gram, x, part): each set's group so far, at first the set itself."""
     if groups is None:
@@ -282,7 +287,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
               .select("gram", F.struct("set_id", "n", (F.col("shared") - F.col("at")).alias("left")).alias("x")))
     near = F.expr(f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) AND "
                   f"{100 + percent} * least(x.left, y.left) >= {percent} * (x.n + y.n)")
-    links = groups = None
+    links, groups = None, None
     for turn in range(HUB_ROUNDS):
         rows = _labelled(posted, groups)
         # At first all n-grams of a group choose the same hub, then each one of its own.
@@ -292,7 +297,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                  .where(near & F.expr("part <> part_y")).select(F.col("y.set_id").alias("a"), F.col("x.set_id").alias("b")).distinct())
         found = _links(pairs, sets, percent).checkpoint()
         links = found if links is None else links.union(found)
-        groups = connected_components(links)
+        # The first hubs are labels enough for the second round.
+        groups = connected_components(links) if turn else _hub_labels(found)
 
     # What is left are pairs of different groups; one of the two isn't in its n-gram's main group.
     rows = _labelled(posted, groups).checkpoint()
@@ -302,7 +308,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     other = rows.select("gram", F.col("x").alias("y"), F.col("part").alias("part_y"), F.col("inner").alias("inner_y"))
     pairs = (rows.where("NOT inner").join(other, "gram").where(near & F.expr("part <> part_y AND (inner_y OR part < part_y)"))
              .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
-    groups = connected_components(links.union(_links(pairs, sets, percent)))
+    last = _links(pairs, sets, percent).checkpoint()
+    if not last.isEmpty():
+        stars = groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = connected_components(stars.union(last))
 
     labelled = (ids.join(groups, ids.set_id == groups.node, "left")
                 .withColumn("part", F.coalesce("component", "set_id")))
