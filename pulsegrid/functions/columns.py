@@ -45,6 +45,11 @@ def finite_or_null(c: Column) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
 
+def trim_blank(text: Column) -> Column:
+    """Text without outer white space: spaces, tabs and line breaks."""
+    return F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
+
+
 def lenient_number(text: Column) -> Column:
     """Parse trimmed text as a finite double; anything else is NULL.
 
@@ -52,7 +57,7 @@ def lenient_number(text: Column) -> Column:
     ``1.710460823049e+12``); words such as ``NaN`` or ``Infinity`` are not
     numbers here.
     """
-    t = F.trim(text)
+    t = trim_blank(text)
     parsed = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
     return finite_or_null(parsed)
 

@@ -1,29 +1,34 @@
 """Sketch-based summaries for very large studies.
 
-HyperLogLog++ distinct counts and Greenwald-Khanna quantiles keep a fixed,
+HyperLogLog distinct counts and Greenwald-Khanna quantiles keep a fixed,
 small buffer per group and merge partial sketches before the shuffle, so
 their cost does not grow with the number of distinct values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.columns import epoch_date
 from pulsegrid.operators.quality import metric_values, numeric_columns
 
-# Relative standard deviation of the distinct-count sketches; about 1%
-# keeps every estimate well inside a 5% error bound.
-DISTINCT_RSD = 0.01
+# Distinct-count sketches hold 2**14 registers: exact for small groups, and a
+# standard error below 1% for large ones.
+SKETCH_BITS = 14
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_participants_per_type(raw: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _distinct(value: Column, bits: int) -> Column:
+    """Estimated number of distinct values that are not NULL."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, bits)), F.lit(0)).cast("long")
+
+
+def approx_participants_per_type(raw: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct participants per data type; repeats do not matter."""
     return (raw.groupBy("data_type")
-               .agg(F.approx_count_distinct("participant_id", rsd).alias("n_participants_approx")))
+               .agg(_distinct(F.col("participant_id"), bits).alias("n_participants_approx")))
 
 
 def approx_metric_quantiles(daily: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -35,10 +40,10 @@ def approx_metric_quantiles(daily: DataFrame, accuracy: int = QUANTILE_ACCURACY)
                         F.col("_q")[2].alias("q3")))
 
 
-def approx_coverage(raw: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_coverage(raw: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Exact rows and estimated distinct timestamps and UTC days per participant and type."""
     ms = F.col("unixTimestampInMs")
     return (raw.groupBy("participant_id", "data_type")
                .agg(F.count(F.lit(1)).alias("n_rows"),
-                    F.approx_count_distinct(ms, rsd).alias("n_unique_ts_approx"),
-                    F.approx_count_distinct(epoch_date(ms), rsd).alias("n_days_utc_approx")))
+                    _distinct(ms, bits).alias("n_unique_ts_approx"),
+                    _distinct(F.unix_date(epoch_date(ms)), bits).alias("n_days_utc_approx")))

@@ -56,7 +56,8 @@ def hour_bucket(clock: str = "utc") -> Column:
     _check_clock(clock)
     if clock == "utc":
         return F.timestamp_millis(floor_ms(F.col("unixTimestampInMs"), MS_PER_HOUR))
-    return F.date_trunc("hour", F.col("ts_local"))
+    # date_trunc would turn the wall clock into an instant of the session's zone.
+    return F.expr("cast(to_date(ts_local) AS timestamp_ntz) + make_dt_interval(0, hour(ts_local))")
 
 
 # ---------------------------------------------------------------- simple tier

@@ -24,6 +24,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, as tables of several part files are."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def read_stage(spark: SparkSession, path: str, optional: bool = False) -> DataFrame | None:
     """Reload a stage table; an absent optional stage gives ``None``."""
     if optional and not path_exists(spark, path):
@@ -38,10 +46,11 @@ def with_type_key(df: DataFrame) -> DataFrame:
 def write_by_type(df: DataFrame, path: str) -> None:
     """Write one Parquet partition per data type, keyed by the sanitised type.
 
-    Rows are clustered by type before writing so each task writes few files.
+    Rows are gathered by type before writing, so each task writes few files;
+    adaptive execution splits a type that is too large for one task.
     """
     keyed = with_type_key(df)
-    (keyed.repartition("type_key", "participant_id")
+    (keyed.hint("rebalance", "type_key")
           .write.mode("overwrite").partitionBy("type_key").parquet(path))
 
 
