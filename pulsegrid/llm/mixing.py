@@ -23,7 +23,7 @@ KEY_RANGES = 4096
 def letter_share(text: Column) -> Column:
     """Share of words that are plain text: a cheap quality weight from 0.05 to 1."""
     plain = F.regexp_count(text, F.lit(r"(?<![^\x20\x09-\x0D])\p{L}+[.,;:!?]?(?![^\x20\x09-\x0D])"))
-    return F.greatest(F.lit(0.05), F.coalesce(plain / F.regexp_count(text, F.lit(WORD)), F.lit(0.0)))
+    return F.greatest(F.lit(0.05), F.coalesce(F.try_divide(plain, F.regexp_count(text, F.lit(WORD))), F.lit(0.0)))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
@@ -69,7 +69,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     before = F.sum("range_size").over(Window.partitionBy("s").orderBy("range")) - F.col("range_size")
     ranges = ranges.withColumn("before", before).join(targets, "s").drop("range_size")
 
-    passes = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+    passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     budget = F.col("target") - passes * F.col("source_size")
     reached = F.col("before") - F.col("size") / 2 + F.sum("size").over(
         Window.partitionBy("s", "range").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, 0))

@@ -37,7 +37,7 @@ PERCENT = 75
 #: N-grams that one task of the inverted index holds on average.
 BLOCK_NGRAMS = 1 << 21
 #: Rounds in which n-grams link their sets to one of them before groups are compared.
-HUB_ROUNDS = 2
+HUB_ROUNDS = 3
 _TOP = (1 << 23) - 1
 
 
