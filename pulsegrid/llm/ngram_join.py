@@ -291,7 +291,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     for turn in range(HUB_ROUNDS):
         rows = _labelled(posted, groups)
         # At first all n-grams of a group choose the same hub, then each one of its own.
-        chance = F.xxhash64("x.set_id", F.col("gram") if turn else F.lit(0))
+        chance = F.xxhash64("x.set_id", F.col("gram") if turn else F.lit(0), F.lit(turn))
         hubs = rows.groupBy("gram").agg(F.min_by(F.struct("x", "part"), chance).alias("hub"))
         pairs = (rows.join(hubs, "gram").select("x", "part", F.col("hub.x").alias("y"), F.col("hub.part").alias("part_y"))
                  .where(near & F.expr("part <> part_y")).select(F.col("y.set_id").alias("a"), F.col("x.set_id").alias("b")).distinct())
