@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The daily report's four headline metrics and the names of their medians.
@@ -198,23 +198,54 @@ def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ("participant_id",
     return [n for n, t in df.dtypes if n not in exclude and t.startswith(numeric)]
 
 
-def column_summary(daily: DataFrame) -> DataFrame:
-    """Minimum, quartiles, mean, maximum and NULL count of each numeric column.
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+
+def value_summary(values: DataFrame, by: list[str], parts: int = 128) -> DataFrame:
+    """Minimum, exact quartiles, mean, maximum and NULL count of ``value`` by group.
 
     Quartiles interpolate linearly between order statistics (position
-    1 + (n - 1)p), which is Spark's exact ``percentile``.  Its buffer is a
-    map from distinct value to frequency, so memory follows the number of
-    distinct daily values, not the number of rows.
+    1 + (n - 1)p).  Approximate quantiles cut each group into ``parts``, whose
+    exact counts tell which parts hold a quartile; only those are ranked, so
+    no task sorts or holds a whole group.  The groups are names of columns, a
+    list small enough to broadcast.
     """
-    long = metric_values(daily, numeric_columns(daily), keep_nulls=True)
-    q = F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (long.groupBy("variable")
-                .agg(F.min("value").alias("min"), q.alias("_q"),
-                     F.avg("value").alias("mean"), F.max("value").alias("max"),
-                     F.count_if(F.col("value").isNull()).cast("long").alias("n_null"))
-                .select("variable", "min", F.col("_q")[0].alias("q1"),
-                        F.col("_q")[1].alias("median"), "mean",
-                        F.col("_q")[2].alias("q3"), "max", "n_null"))
+    value = F.col("value")
+    steps = [k / parts for k in range(1, parts)]
+    totals = values.groupBy(*by).agg(
+        F.min("value").alias("min"), F.avg("value").alias("mean"), F.max("value").alias("max"),
+        F.count_if(value.isNull()).cast("long").alias("n_null"),
+        F.array_distinct(F.percentile_approx("value", steps, 100 * parts)).alias("_cuts"))
+    placed = (values.filter(value.isNotNull()).groupBy(*by, "value").agg(F.count(F.lit(1)).alias("_n"))
+                    .join(F.broadcast(totals.select(*by, "_cuts")), by)
+                    .withColumn("_part", F.size(F.filter("_cuts", lambda c: c < value))).drop("_cuts"))
+
+    group = Window.partitionBy(*by)
+    at = {name: (F.col("_all") - 1) * p for name, p in QUARTILES.items()}
+    holds = lambda low, high, k: (low <= k) & (k < high)
+    sizes = (placed.groupBy(*by, "_part").agg(F.sum("_n").alias("_size"))
+                   .withColumn("_all", F.sum("_size").over(group))
+                   .withColumn("_before", F.sum("_size").over(group.orderBy("_part")) - F.col("_size")))
+    ends = [edge(x) for x in at.values() for edge in (F.floor, F.ceil)]
+    wanted = sizes.filter(reduce(lambda a, b: a | b, [
+        holds(F.col("_before"), F.col("_before") + F.col("_size"), k) for k in ends])).drop("_size")
+    high = F.col("_before") + F.sum("_n").over(Window.partitionBy(*by, "_part").orderBy("value"))
+    ranked = placed.join(wanted, [*by, "_part"]).withColumn("_high", high).withColumn("_low", F.col("_high") - F.col("_n"))
+    found = lambda k: F.max(F.when(holds(F.col("_low"), F.col("_high"), k), value))
+    pairs = ranked.groupBy(*by).agg(F.max("_all").alias("_all"), *[
+        found(edge(x)).alias(f"_{name}_{edge.__name__}") for name, x in at.items() for edge in (F.floor, F.ceil)])
+
+    def between(name: str) -> Column:
+        a, b = F.col(f"_{name}_floor"), F.col(f"_{name}_ceil")
+        return F.when(a == b, a).otherwise(a + (b - a) * (at[name] - F.floor(at[name]))).alias(name)
+
+    return (totals.join(pairs.select(*by, *map(between, QUARTILES)), by, "left")
+                  .select(*by, "min", "q1", "median", "mean", "q3", "max", "n_null"))
+
+
+def column_summary(daily: DataFrame) -> DataFrame:
+    """``value_summary`` of each numeric column of a daily table."""
+    return value_summary(metric_values(daily, numeric_columns(daily), keep_nulls=True), ["variable"])
 
 
 def report_distributions(daily: DataFrame) -> DataFrame:

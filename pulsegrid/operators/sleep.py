@@ -294,6 +294,9 @@ def minute_states(kept: DataFrame, spark: SparkSession | None = None, clock: str
     grid = bridge_gaps(grid, max_gap)
     grid = keep_long_runs(grid, min_run)
     grid = classify_minutes(grid)
+    # Period numbers read the minutes twice; stored, their windows run once.
+    if spark is not None and spark.sparkContext.getCheckpointDir():
+        grid = grid.checkpoint(eager=True)
     grid = assign_periods(grid)
     return grid.withColumn("minute", F.timestamp_millis("minute_ms"))
 
@@ -306,10 +309,20 @@ def _signal_stats(prefix_hr: str = "hr", prefix_zc: str = "zc") -> list[Column]:
             sum0("steps").alias("steps_sum")]
 
 
-def period_summary(states: DataFrame) -> DataFrame:
-    """One row per period: bounds, duration, night, wear and minute statistics."""
+def period_summary(states: DataFrame, local: bool = False) -> DataFrame:
+    """One row per period: bounds, duration, night, wear and minute statistics.
+
+    With ``local``, for states on the local clock, both bounds are also given
+    as wall-clock times, each in the zone of its own minute.  The duration
+    counts elapsed minutes, whatever the clocks did.
+    """
+    zones, walls = [], []
+    if local:
+        zones = [F.min_by("zone", "minute_ms").alias("_zone_lo"), F.max_by("zone", "minute_ms").alias("_zone_hi")]
+        walls = [local_wall_clock(F.col("_lo"), F.col("_zone_lo")).alias("period_start_local"),
+                 local_wall_clock(F.col("_hi") + MS_PER_MINUTE, F.col("_zone_hi")).alias("period_end_local")]
     return (states.groupBy(PID, "period_id")
-                  .agg(F.min_by("state", "minute_ms").alias("state"),
+                  .agg(*zones, F.min_by("state", "minute_ms").alias("state"),
                        F.min("minute_ms").alias("_lo"), F.max("minute_ms").alias("_hi"),
                        F.min_by("monitoring_date", "minute_ms").alias("monitoring_date"),
                        F.count(F.lit(1)).alias("n_minutes"),
@@ -318,6 +331,7 @@ def period_summary(states: DataFrame) -> DataFrame:
                   .select(PID, "period_id", "state",
                           F.timestamp_millis("_lo").alias("period_start"),
                           F.timestamp_millis(F.col("_hi") + MS_PER_MINUTE).alias("period_end"),
+                          *walls,
                           ((F.col("_hi") + MS_PER_MINUTE - F.col("_lo")) / MS_PER_MINUTE)
                           .cast("double").alias("duration_min"),
                           "monitoring_date", "n_minutes", "wear_minutes",
@@ -363,6 +377,37 @@ def period_signal_summary(labeled: DataFrame) -> DataFrame:
                         F.avg("zeroCrossingCount").alias("zeroCrossing_mean")))
 
 
+def night_summary(states: DataFrame) -> DataFrame:
+    """Sleep, wake and non-wear minutes of each night, and when sleep began and ended.
+
+    ``states`` are on the local clock.  Onset and end are wall-clock times in
+    the zones of the first and last sleep minute; the span between them and
+    the wake minutes inside it (``waso_min``) are elapsed minutes.  A night
+    without sleep has NULL from the onset on.  The window and the grouping
+    share one shuffle of at most a day's minutes a group.
+    """
+    asleep, ms = F.col("state") == "sleep", F.col("minute_ms")
+    night = Window.partitionBy(PID, "monitoring_date")
+    rows = (states.withColumn("_on", F.min(F.when(asleep, ms)).over(night))
+                  .withColumn("_off", F.max(F.when(asleep, ms)).over(night)))
+    minutes = lambda cond: F.count_if(cond).cast("long")
+    wall = lambda at: F.max(F.when(ms == F.col(at), F.col("zone")))
+    return (rows.groupBy(PID, "monitoring_date")
+                .agg(F.count(F.lit(1)).alias("n_minutes"),
+                     *[minutes(F.col("state") == s).alias(f"{s}_minutes") for s in ("sleep", "wake", "nonwear")],
+                     F.min("_on").alias("_on"), F.max("_off").alias("_off"),
+                     wall("_on").alias("_zone_on"), wall("_off").alias("_zone_off"),
+                     minutes((F.col("state") == "wake") & (ms > F.col("_on")) & (ms < F.col("_off"))).alias("_waso"),
+                     F.avg(F.when(asleep, F.col("hr"))).alias("sleep_hr_mean"),
+                     F.avg(F.when(asleep, F.col("zc"))).alias("sleep_zc_mean"))
+                .select(PID, "monitoring_date", "n_minutes", "sleep_minutes", "wake_minutes", "nonwear_minutes",
+                        local_wall_clock(F.col("_on"), F.col("_zone_on")).alias("sleep_onset_local"),
+                        local_wall_clock(F.col("_off") + MS_PER_MINUTE, F.col("_zone_off")).alias("sleep_end_local"),
+                        ((F.col("_off") + MS_PER_MINUTE - F.col("_on")) / MS_PER_MINUTE).cast("double").alias("sleep_span_min"),
+                        F.when(F.col("_on").isNotNull(), F.col("_waso")).alias("waso_min"),
+                        "sleep_hr_mean", "sleep_zc_mean"))
+
+
 def daily_state_summary(states: DataFrame) -> DataFrame:
     """Sleep and wake minutes per participant and night, with minute statistics."""
     return (states.filter(F.col("state").isin("sleep", "wake"))

@@ -6,11 +6,16 @@ are, which is what the report shows and what the duplicate check flags.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsegrid.operators import daily as M
 from pulsegrid.operators import quality as Q
+from pulsegrid.plans.daily import daily_parts
 from pulsegrid.session import scratch_path
+from pulsegrid.sources.stage import write_stage
 from pulsegrid.sources.tables import daily_metrics
 
 
@@ -46,6 +51,25 @@ def column_summary(spark: SparkSession, root: str) -> DataFrame:
     return Q.column_summary(daily_metrics(spark, root))
 
 
+def metric_table_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Summary of every numeric column of the five computed daily metric tables.
+
+    Each table is summarised by itself, before any join.  The values are
+    stored first, as the summary reads them more than once.  A column without
+    values keeps its row.
+    """
+    tables = daily_parts(spark, root)
+    names = [(t, c) for t, table in tables.items() for c in Q.numeric_columns(table)]
+    values = reduce(DataFrame.unionByName, [
+        Q.metric_values(table, Q.numeric_columns(table), keep_nulls=True)
+         .select(F.lit(t).alias("metric_table"), "variable", "value") for t, table in tables.items()])
+    path = scratch_path(spark, "metric-values")
+    write_stage(values, path)
+    summary = Q.value_summary(spark.read.parquet(path), ["metric_table", "variable"])
+    return (spark.createDataFrame(names, "metric_table string, variable string")
+                 .join(summary, ["metric_table", "variable"], "left").fillna(0, ["n_null"]))
+
+
 REPORT_TABLES = ("overview", "observed_days", "participant_medians", "histograms",
                  "valid_days", "missingness", "duplicate_days")
 

@@ -103,6 +103,16 @@ def sleep_wake_local(spark: SparkSession, root: str) -> DataFrame:
     return _states(spark, root, "local").select(PID, "minute", "monitoring_date", "state", "period_id")
 
 
+def sleep_wake_local_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Each state period on the local clock, to compare nights across clock changes."""
+    return W.period_summary(_states(spark, root, "local"), local=True)
+
+
+def sleep_night_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Sleep onset, final waking and time awake in between, of each local night."""
+    return W.night_summary(_states(spark, root, "local"))
+
+
 def nightly_hrv_from_labels(labeled: DataFrame, lo: float = 300.0, hi: float = 2000.0) -> DataFrame:
     """HRV of each night's sleep from plausible BBI samples labelled sleep.
 
@@ -116,12 +126,17 @@ def nightly_hrv_from_labels(labeled: DataFrame, lo: float = 300.0, hi: float = 2
                  .agg(*M.hrv_aggregates(suffix="")))
 
 
-def nightly_hrv(spark: SparkSession, root: str) -> DataFrame:
+def nightly_hrv(spark: SparkSession, root: str, clock: str = "utc") -> DataFrame:
     kept = _kept(spark, root)
-    labeled = W.label_observations(kept, W.minute_states(kept, spark))
+    labeled = W.label_observations(kept, W.minute_states(kept, spark, clock))
     return nightly_hrv_from_labels(labeled)
 
 
+def nightly_hrv_local(spark: SparkSession, root: str) -> DataFrame:
+    """HRV of each night's sleep, with nights on the participant's local clock."""
+    return nightly_hrv(spark, root, "local")
+
+
 MINUTE_OUTPUT = [PID, "minute", "monitoring_date", "wear_raw", "wear", "sleep", "state", "period_id"]
 
 
