@@ -58,6 +58,21 @@ def kept_samples(raw: DataFrame, data_types: list[str] | None = None) -> DataFra
     return dedupe_observations(raw)
 
 
+def sample_agreement(raw: DataFrame) -> DataFrame:
+    """Per sample key: its rows ``n`` and whether their measures disagree.
+
+    NaN counts as NULL, which agrees with NULL only.  Minimum, maximum and
+    count of each measure decide, so every split aggregates before the shuffle.
+    """
+    differ = F.lit(False)
+    for c in (c for c in MEASURE_COLUMNS if c in raw.columns):
+        present = F.count(c)
+        differ = differ | F.coalesce(F.min(c) != F.max(c), F.lit(False)) | ((present > 0) & (present < F.count(F.lit(1))))
+    return (null_nan_measures(raw).groupBy(*SAMPLE_KEY)
+            .agg(F.count(F.lit(1)).alias("n"), differ.alias("differ"))
+            .withColumn("differ", F.col("differ") & F.col("unixTimestampInMs").isNotNull()))
+
+
 def dedupe_audit(raw: DataFrame) -> DataFrame:
     """Rows before and after dedup, and the number removed.
 

@@ -7,11 +7,10 @@ Each function takes a session and a study root holding
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulsegrid.operators import daily as M
 from pulsegrid.operators import quality as Q
-from pulsegrid.operators.dedupe import READ_ORDER, SAMPLE_KEY, first_in_read_order
+from pulsegrid.operators.dedupe import READ_ORDER, SAMPLE_KEY, dedupe_audit, first_in_read_order
 from pulsegrid.plans.daily import daily_parts_from
 from pulsegrid.session import scratch_path
 from pulsegrid.sources import exports as X
@@ -61,11 +60,7 @@ def ingest_exports(files: DataFrame) -> DataFrame:
 
 def export_dedupe_audit(spark: SparkSession, root: str) -> DataFrame:
     """Stacked data lines before and after dropping repeated samples."""
-    stacked = stacked_exports(_files(spark, root))
-    per_key = stacked.groupBy(*SAMPLE_KEY).agg(F.count(F.lit(1)).alias("n"))
-    return (per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_rows_before"),
-                        F.count(F.lit(1)).alias("n_rows_after"))
-                   .withColumn("n_removed", F.col("n_rows_before") - F.col("n_rows_after")))
+    return dedupe_audit(stacked_exports(_files(spark, root)))
 
 
 def export_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -79,10 +74,14 @@ def export_ingest(spark: SparkSession, root: str, out: str | None = None) -> Dat
     out = out or scratch_path(spark, "export-ingest")
     files = _files(spark, root)
     X.skipped_export_files(files).write.mode("overwrite").parquet(f"{out}/skipped_files")
-    write_stage(ingest_exports(files), f"{out}/raw_observations")
+    # The text is parsed once; dedup and audit read the stored rows.
+    path = scratch_path(spark, "stacked-exports")
+    write_stage(stacked_exports(files), path)
+    stacked = spark.read.parquet(path)
+    write_stage(first_in_read_order(stacked, SAMPLE_KEY, READ_ORDER).drop("line_no"), f"{out}/raw_observations")
     raw = spark.read.parquet(f"{out}/raw_observations")
     write_stage(Q.qc_counts(raw), f"{out}/qc_counts")
-    write_stage(export_dedupe_audit(spark, root), f"{out}/dedupe_audit")
+    write_stage(dedupe_audit(stacked), f"{out}/dedupe_audit")
     return raw
 
 

@@ -33,6 +33,30 @@ def dedupe_audit(spark: SparkSession, root: str) -> DataFrame:
     return D.dedupe_audit(device_samples(spark, root))
 
 
+def download_conflicts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """How many samples arrive more than once, and for how many the copies disagree.
+
+    Dedup keeps the first copy only, so each disagreement is a value it drops.
+    All rows of such samples are written below ``out`` as ``conflicting_rows``,
+    the counts by participant and data type as ``conflict_counts``.  Rows
+    without a timestamp count in ``n_rows`` alone.
+    """
+    from pulsegrid.session import scratch_path
+    from pulsegrid.sources.stage import write_stage
+
+    out = out or scratch_path(spark, "download-conflicts")
+    raw = device_samples(spark, root)
+    samples = D.sample_agreement(raw)
+    write_stage(raw.join(samples.filter("differ").select(*KEY), KEY, "left_semi"), f"{out}/conflicting_rows")
+    timed = F.col("unixTimestampInMs").isNotNull()
+    write_stage(samples.groupBy("participant_id", "data_type")
+                       .agg(F.sum("n").cast("long").alias("n_rows"),
+                            F.count_if(timed).cast("long").alias("n_samples"),
+                            F.count_if(timed & (F.col("n") > 1)).cast("long").alias("n_repeated"),
+                            F.count_if("differ").cast("long").alias("n_conflicting")), f"{out}/conflict_counts")
+    return spark.read.parquet(f"{out}/conflict_counts")
+
+
 def add_utc_time(spark: SparkSession, root: str) -> DataFrame:
     return C.add_utc_time(kept(spark, root)).select(*KEY, "ts_utc", "date_utc", "hour_utc")
 
@@ -148,6 +172,25 @@ SELECT count(*) AS n_rows_before,
                    unixTimestampInMs FROM device_samples)) AS n_removed
 FROM device_samples"""
 
+DOWNLOAD_CONFLICTS_SQL = """
+WITH v AS (
+  SELECT participant_id, data_type, unixTimestampInMs AS ts,
+         row(CASE WHEN NOT isnan(bbi) THEN bbi END,
+             CASE WHEN NOT isnan(beatsPerMinute) THEN beatsPerMinute END,
+             CASE WHEN NOT isnan(stressLevel) THEN stressLevel END,
+             CASE WHEN NOT isnan(steps) THEN steps END,
+             CASE WHEN NOT isnan(totalSteps) THEN totalSteps END,
+             CASE WHEN NOT isnan(zeroCrossingCount) THEN zeroCrossingCount END,
+             CASE WHEN NOT isnan(spo2) THEN spo2 END) AS measures
+  FROM device_samples
+), s AS (
+  SELECT participant_id, data_type, ts, count(*) AS n, count(DISTINCT measures) AS versions FROM v GROUP BY ALL
+)
+SELECT participant_id, data_type, sum(n) AS n_rows, count(ts) AS n_samples,
+       count(*) FILTER (WHERE ts IS NOT NULL AND n > 1) AS n_repeated,
+       count(*) FILTER (WHERE ts IS NOT NULL AND versions > 1) AS n_conflicting
+FROM s GROUP BY ALL"""
+
 ADD_UTC_TIME_SQL = KEPT_SAMPLES_SQL + """
 SELECT participant_id, data_type, unixTimestampInMs, ts AS ts_utc, d AS date_utc,
        CAST(hour(ts) AS INTEGER) AS hour_utc

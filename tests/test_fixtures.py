@@ -271,3 +271,35 @@ def test_local_night_is_shorter_at_spring_change(spark):
     utc = W.minute_states(spark.createDataFrame(rows, SAMPLE_SCHEMA), spark)
     utc_night = utc.filter(F.col("in_night") & (F.col("monitoring_date") == date(2024, 3, 31)))
     assert utc_night.count() == 16 * 60
+
+
+@pytest.mark.parametrize("session_zone", ["UTC", "America/New_York"])
+@pytest.mark.parametrize("evening,minutes", [(1711839600000, 420), (1729983600000 - 3600_000, 540)])
+def test_sleep_spans_a_clock_change(spark, session_zone, evening, minutes):
+    # London, asleep from 23:00 to 07:00 by the clock: 2024-03-30 loses an hour, 2024-10-26 gains one.
+    rows = []
+    for i in range(-60, minutes + 60):
+        asleep = 0 <= i < minutes
+        common = ("P1", "b", "garmin-device-zero-crossing", "z.csv", i + 61, "Europe/London", evening + i * MIN)
+        rows.append((*common, None, None, None, 60.0, None, None, None, 0.0 if asleep else 100.0, None))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", session_zone)
+    try:
+        states = W.minute_states(spark.createDataFrame(rows, SAMPLE_SCHEMA), spark, clock="local")
+        period = W.period_summary(states, local=True).filter("state = 'sleep'").collect()
+        night = W.night_summary(states).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [(p.period_start_local.hour, p.period_end_local.hour, p.duration_min) for p in period] == [(23, 7, minutes)]
+    assert [(n.sleep_onset_local.hour, n.sleep_end_local.hour, n.sleep_span_min, n.sleep_minutes, n.waso_min, n.n_minutes)
+            for n in night] == [(23, 7, minutes, minutes, 0, minutes + 120)]
+
+
+def test_value_summary_interpolates(spark):
+    rows = [("a", float(v)) for v in (10, 1, 3, 2)] + [("b", 5.0)] * 7 + [("a", None), ("c", None)]
+    rows += [("d", float(v % 1000)) for v in range(5000)]
+    got = {r.variable: r for r in Q.value_summary(spark.createDataFrame(rows, "variable string, value double"), ["variable"]).collect()}
+    assert (got["a"].q1, got["a"].median, got["a"].q3, got["a"].n_null) == (1.75, 2.5, 4.75, 1)
+    assert (got["b"].q1, got["b"].median, got["b"].max) == (5, 5, 5)
+    assert (got["c"].q1, got["c"]["mean"], got["c"].n_null) == (None, None, 1)
+    assert (got["d"].q1, got["d"].median, got["d"].q3) == (249.75, 499.5, 749.25)

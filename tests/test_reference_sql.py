@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows, duckdb_rows
 CASES = {
     "dedupe_observations": (samples.dedupe_observations, samples.DEDUPE_OBSERVATIONS_SQL),
     "dedupe_audit": (samples.dedupe_audit, samples.DEDUPE_AUDIT_SQL),
+    "download_conflicts": (samples.download_conflicts, samples.DOWNLOAD_CONFLICTS_SQL),
     "add_utc_time": (samples.add_utc_time, samples.ADD_UTC_TIME_SQL),
     "clean_timezone": (samples.clean_timezone, samples.CLEAN_TIMEZONE_SQL),
     "add_local_time": (samples.add_local_time, samples.ADD_LOCAL_TIME_SQL),

@@ -66,3 +66,15 @@ def test_coverage_estimates_of_small_groups_are_exact(spark):
         (F.col("id") * 86_400_000).alias("unixTimestampInMs"))
     got = approx_coverage(rows)
     assert got.where("n_unique_ts_approx <> 12 OR n_days_utc_approx <> 12").count() == 0
+
+
+def test_ingest_stores_rows_and_audit(spark, data_dir, tmp_path):
+    from pulsegrid.plans import exports
+    from pulsegrid.sources.tables import export_files
+
+    root = f"{data_dir}/sf0.001"
+    raw = exports.export_ingest(spark, root, str(tmp_path / "out"))
+    want = exports.ingest_exports(export_files(spark, root))
+    assert raw.columns == want.columns and raw.count() == want.count() and raw.exceptAll(want).isEmpty()
+    audit = spark.read.parquet(str(tmp_path / "out" / "dedupe_audit")).first()
+    assert audit.n_rows_after == raw.count() and audit.n_removed == audit.n_rows_before - audit.n_rows_after
