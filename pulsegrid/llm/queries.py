@@ -10,7 +10,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 
 from pulsegrid.llm import (language_id, mixing, ngram_join, packing, pii, quality_model, quality_rules,
                            token_counts, vector_search)

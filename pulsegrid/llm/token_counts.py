@@ -40,8 +40,9 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     smallest limit with a share of at least q is the q-quantile of the lengths.
     An empty corpus gives an empty table.
     """
+    # Stored, as two branches read the counts and the texts should be encoded once.
     counts = (lengths.groupBy("length").agg(F.count(F.lit(1)).alias("documents"))
-              .withColumn("span", F.floor(F.col("length") / SPAN)))
+              .withColumn("span", F.floor(F.col("length") / SPAN)).checkpoint())
     spans = counts.groupBy("span").agg(F.sum("documents").alias("d"), F.sum(F.expr("documents * length")).alias("t"))
     after = Window.orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.select("span", F.coalesce(F.sum("d").over(after), F.lit(0)).alias("d_after"),
