@@ -10,7 +10,8 @@ threshold.  The join is exact and proceeds in four steps:
    The others get a rank: rare ones first, one order for all sets.
 3. Similar sets share an n-gram in the first quarter of that order.  Sets whose
    first quarter holds only n-grams of their own have no partner.
-4. The remaining sets meet over their first n-grams.  The partners of a set are
+4. The remaining sets meet over their first n-grams, unless their sizes or short
+   digests already show that they differ too much.  The partners of a set are
    stored in a prefix tree of their ranked n-grams, which the set traverses once:
    partners with the same beginning share its overlap, and a subtree goes as soon
    as its remaining lengths can't reach the threshold.
@@ -37,7 +38,9 @@ PERCENT = 75
 #: N-grams that one task of the inverted index holds on average.
 BLOCK_NGRAMS = 1 << 21
 #: Rounds in which n-grams link their sets to one of them before groups are compared.
-HUB_ROUNDS = 3
+HUB_ROUNDS = 2
+#: Words of 64 bits that sum up a set's shared n-grams.
+DIGEST_WORDS = 4
 _TOP = (1 << 23) - 1
 
 
@@ -170,28 +173,42 @@ def _shared_ngrams(index: DataFrame, blocks: int) -> DataFrame:
     return index.groupBy("block").applyInArrow(run, _Packer.schema)
 
 
+def _digests(ranks: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """For each set, the parity of how many n-grams fall on each of its digest's bits.
+
+    Two digests differ in no more bits than their sets differ in n-grams.
+    """
+    bit = np.uint64(1) << (ranks & np.uint64(63))
+    word = (ranks >> np.uint64(6)) % np.uint64(DIGEST_WORDS)
+    return [np.bitwise_xor.reduceat(np.where(word == w, bit, np.uint64(0)), offsets[:-1]).view(np.int64)
+            for w in range(DIGEST_WORDS)]
+
+
 def _candidate_sets(shared: DataFrame, percent: int) -> DataFrame:
-    """(set_id, n, k, grams): sets with a shared n-gram among their first ones.
+    """(set_id, n, k, grams, d0, d1, ...): sets with a shared n-gram among their first ones.
 
     ``grams`` are the set's shared n-grams in rank order; the first ``k`` belong to
-    the part in which every similar set has one of them.
+    the part in which every similar set has one of them.  The rest is their digest.
     """
+    digest = [f"d{w}" for w in range(DIGEST_WORDS)]
 
     def run(table: pa.Table) -> pa.Table:
         sets, sizes, counts, ranks = _Packer.unpack(table, np.uint64)
         order = np.lexsort((ranks, np.repeat(sets, counts)))
-        ranks = ranks[order].view(np.int64)
+        ranks = ranks[order]
         ids, first, back = np.unique(sets, return_index=True, return_inverse=True)
         n = sizes[first].astype(np.int64)
         total = np.bincount(back, counts, len(ids)).astype(np.int64)
         offsets = np.append(0, np.cumsum(total))
         k = np.minimum(_prefix(n, percent) - (n - total), total)
         keep = np.flatnonzero(k > 0)
-        grams = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ranks)).take(pa.array(keep))
-        return pa.table([pa.array(ids[keep]), pa.array(n[keep]), pa.array(k[keep], pa.int32()), grams],
-                        ["set_id", "n", "k", "grams"])
+        grams = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ranks.view(np.int64))).take(pa.array(keep))
+        return pa.table([pa.array(ids[keep]), pa.array(n[keep]), pa.array(k[keep], pa.int32()), grams,
+                         *(pa.array(x[keep]) for x in _digests(ranks, offsets))],
+                        ["set_id", "n", "k", "grams", *digest])
 
-    return shared.groupBy("block").applyInArrow(run, "set_id long, n long, k int, grams array<long>")
+    return shared.groupBy("block").applyInArrow(
+        run, ", ".join(["set_id long, n long, k int, grams array<long>", *(f"{d} long" for d in digest)]))
 
 
 def tree_overlaps(probe: np.ndarray, n: int, members: list[np.ndarray], sizes: np.ndarray,
@@ -282,11 +299,16 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = _shared_ngrams(_index(docs, text_col, words, blocks), blocks)
     sets = _candidate_sets(shared, percent).checkpoint()
 
-    # No pair shares more than what is left from its first common n-gram on.
-    posted = (sets.select("set_id", "n", F.size("grams").alias("shared"), F.posexplode(F.slice("grams", 1, F.col("k"))).alias("at", "gram"))
-              .select("gram", F.struct("set_id", "n", (F.col("shared") - F.col("at")).alias("left")).alias("x")))
+    # No pair shares more than what is left from its first common n-gram on, and it
+    # differs in its unshared n-grams and in at least as many others as its digests do.
+    digest = [f"d{w}" for w in range(DIGEST_WORDS)]
+    posted = (sets.select("set_id", "n", *digest, F.size("grams").alias("shared"), F.posexplode(F.slice("grams", 1, F.col("k"))).alias("at", "gram"))
+              .select("gram", F.struct("set_id", "n", (F.col("shared") - F.col("at")).alias("left"),
+                                       (F.col("n") - F.col("shared")).alias("own"), *digest).alias("x")))
+    differ = " + ".join(["x.own + y.own", *(f"bit_count(x.{d} ^ y.{d})" for d in digest)])
     near = F.expr(f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) AND "
-                  f"{100 + percent} * least(x.left, y.left) >= {percent} * (x.n + y.n)")
+                  f"{100 + percent} * least(x.left, y.left) >= {percent} * (x.n + y.n) AND "
+                  f"{100 + percent} * ({differ}) <= {100 - percent} * (x.n + y.n)")
     links, groups = None, None
     for turn in range(HUB_ROUNDS):
         rows = _labelled(posted, groups)
