@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.tokens import ChunkEncoder, text_runs
+from pulsegrid.llm.tokens import text_runs, worker_encoder
 
 CONTEXT = 4096
 END_ID = 2
@@ -73,7 +73,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, context: int = CONTEXT, end_
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer)
+        encoder = worker_encoder(tokenizer)
         base = TaskContext.get().partitionId() << 32
         names, ids, sizes = [], [], []
 

@@ -1,18 +1,19 @@
 """Token ids of whole text columns, by a public tokenizer file.
 
 Tokenizers that drop white space encode each blank-separated chunk on its own, and
-a corpus repeats most chunks.  Each task therefore encodes a chunk once and looks
-it up from then on; the ids equal those of the whole text.
+a corpus repeats most chunks.  Each Python worker therefore encodes a chunk once and
+looks it up from then on, in later tasks too; the ids equal those of the whole text.
 """
 
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-#: Chunks that a task remembers before it starts anew, about 150 MB.
+#: Chunks that a worker remembers before it starts anew, about 150 MB.
 REMEMBERED = 500_000
 
 
@@ -70,6 +71,12 @@ class ChunkEncoder(dict):
         return self.ids[at], ends[offsets]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> ChunkEncoder:
+    """The encoder that all tasks of this Python worker share."""
+    return ChunkEncoder(path)
+
+
 def text_runs(batch: pa.RecordBatch, column: int, size: int = 2 << 20):
     """Cut a batch into runs of rows with about ``size`` characters: (rows, texts)."""
     texts = batch.column(column).to_pylist()
