@@ -212,13 +212,16 @@ def daily_metrics_upsert(spark: SparkSession, root: str, store: str) -> DataFram
     """Upsert rows recomputed from ``root``'s samples into the daily table at ``store``.
 
     The merged table replaces the stored one (staged first, since a query
-    may not overwrite the path it reads).  Returns the new stored table.
+    may not overwrite the path it reads); an interrupted replacement is
+    finished first.  Returns the new stored table.
     """
-    from pulsegrid.streaming.store import replace_partitions
+    from pulsegrid.streaming.store import finish_interrupted, replace_partitions
 
+    staging = f"{store.rstrip('/')}_staging"
+    finish_interrupted(spark, store, [], staging)
     stored = spark.read.parquet(store)
     merged = upsert_daily_rows(stored, fresh_daily_rows(spark, root))
-    replace_partitions(spark, store, merged, [], scratch_path(spark, "upsert-staging"))
+    replace_partitions(spark, store, merged, [], staging)
     return spark.read.parquet(store)
 
 

@@ -25,7 +25,7 @@ from pulsegrid.operators import sleep as W
 from pulsegrid.operators.dedupe import (READ_ORDER, SAMPLE_KEY, first_in_read_order,
                                         null_nan_measures)
 from pulsegrid.sources.tables import SAMPLE_SCHEMA
-from pulsegrid.streaming.store import read_store, replace_partitions, touched_filter, upsert
+from pulsegrid.streaming.store import finish_interrupted, read_store, replace_partitions, touched_filter, upsert
 
 STORE_PARTITIONS = ["type_key", "date_utc"]
 SAMPLE_COLUMNS = [f.split()[0] for f in SAMPLE_SCHEMA.split(", ")]
@@ -145,10 +145,12 @@ def refresh_daily_adherence(spark: SparkSession, store: str, touched: DataFrame,
     new_rows = bbi.filter(_date_cond("date_utc", dates))
     days_path, last_path = f"{out}/_state_days", f"{out}/_state_last"
     new_days = new_rows.select("participant_id", "date_utc").distinct()
+    finish_interrupted(spark, days_path, [], staging_root)
     old_days = read_store(spark, days_path)
     days = new_days if old_days is None else old_days.unionByName(new_days).distinct()
     replace_partitions(spark, days_path, days, [], staging_root)
     new_last = new_rows.groupBy("participant_id").agg(F.max("unixTimestampInMs").alias("last_ms"))
+    finish_interrupted(spark, last_path, [], staging_root)
     old_last = read_store(spark, last_path)
     last = new_last if old_last is None else (old_last.unionByName(new_last)
                                               .groupBy("participant_id")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from pulsegrid.operators.approx import approx_coverage
@@ -9,7 +10,7 @@ from pulsegrid.operators.daily import hour_bucket
 from pulsegrid.plans import samples
 from pulsegrid.sources.exports import export_files_from_tree, stack_exports
 from pulsegrid.sources.tables import SAMPLE_SCHEMA
-from pulsegrid.streaming import jobs
+from pulsegrid.streaming import jobs, store
 
 HEADER = "timezone,unixTimestampInMs,isoDate,deviceType,bbi"
 
@@ -78,3 +79,22 @@ def test_ingest_stores_rows_and_audit(spark, data_dir, tmp_path):
     assert raw.columns == want.columns and raw.count() == want.count() and raw.exceptAll(want).isEmpty()
     audit = spark.read.parquet(str(tmp_path / "out" / "dedupe_audit")).first()
     assert audit.n_rows_after == raw.count() and audit.n_removed == audit.n_rows_before - audit.n_rows_after
+
+
+def test_an_interrupted_swap_is_finished_by_the_next_update(spark, tmp_path, monkeypatch):
+    path, staging = f"{tmp_path}/store", f"{tmp_path}/staging"
+    frame = lambda *rows: spark.createDataFrame(rows, "day int, x int")
+    update = lambda *rows: store.upsert(spark, path, frame(*rows), ["day"], lambda df: df.distinct(), staging)
+    stored = lambda: sorted((r.day, r.x) for r in spark.read.parquet(path).collect())
+    update((1, 1), (2, 2))
+    with monkeypatch.context() as stopped:
+        def lose_the_day(spark, staged, path, columns):
+            frame((2, 2)).write.mode("overwrite").partitionBy("day").parquet(path)
+            raise RuntimeError("stopped during the swap")
+        stopped.setattr(store, "_publish", lose_the_day)
+        with pytest.raises(RuntimeError):
+            update((1, 10))
+    assert stored() == [(2, 2)]
+    for _ in range(2):
+        update((3, 3))
+        assert stored() == [(1, 1), (1, 10), (2, 2), (3, 3)]
