@@ -5,7 +5,8 @@ format by a keyed Feistel network: a card stays a valid card, a date a valid dat
 and equal values get equal pseudonyms in every document, so that links between
 documents survive.  E-mail addresses and secret tokens have no numeric range; they
 get keyed digests in their own format.  Numbers that fail validation (a wrong check
-digit, an octet over 255, an impossible date) aren't personal data and stay.
+digit, an octet over 255, an impossible date) aren't personal data and stay.  A card
+number is also found among other numbers, if it has at most five groups of digits.
 Only DataFrame functions are used.
 """
 
@@ -22,8 +23,9 @@ KINDS = {
     "phone": r"(?<![\p{L}\p{N}])\+?1?[ .-]?\([0-9]{3}\)[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])",
     "date": r"(?<![0-9.-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])",
     "ip": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])",
-    "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
 }
+# A row of numbers with blanks or hyphens; a date in it stands for itself.
+KINDS["card"] = r"(?<![0-9])(?=[0-9](?:[ -]?[0-9]){12})[0-9]++(?:[ -](?!%s)[0-9]++)*+" % KINDS["date"]
 PATTERN = "|".join(KINDS.values())
 _FIRST_DAY, _DAYS = "1900-01-01", 73049
 
@@ -74,11 +76,42 @@ def _fill(shape: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.split(shape, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substr(digits, place(i), F.lit(1))).otherwise(c)), "")
 
 
+def _is_card(digits: Column) -> Column:
+    return F.char_length(digits).between(13, 19) & (luhn_sum(digits) % 10 == 0)
+
+
 def _card(match: Column, key: str) -> Column:
+    """A row of numbers with its card numbers replaced: the whole row, or else those inside it."""
     def other(d):
         body = permute_digits(F.substr(d, F.lit(1), F.char_length(d) - 1), key)
         return _let(body, lambda b: F.concat(b, ((10 - luhn_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))
-    return _let(_digits(match), lambda d: F.when(luhn_sum(d) % 10 == 0, _fill(match, other(d))).otherwise(match))
+
+    replaced = lambda text: _let(_digits(text), lambda d: _fill(text, other(d)))
+    inner = _let(F.regexp_extract_all(match, F.lit("[0-9]+[ -]?"), F.lit(0)), lambda g: _inner_cards(g, replaced))
+    return _let(_digits(match), lambda d: F.when(_is_card(d), replaced(match)).when(match.rlike("[ -]"), inner).otherwise(match))
+
+
+def _inner_cards(groups: Column, replaced) -> Column:
+    """The joined ``groups`` of digits, with each run of them that is a card number replaced."""
+    text = lambda a, b: F.array_join(F.slice(groups, a + 1, b - a), "")
+    # The best run from each group on: one that looks like a common card goes before a longer one.
+    likely = lambda d: d.rlike("^(?:[2-6][0-9]{15}|3[0-9]{13,14})$")
+    run = lambda a, b: _let(_digits(text(a, b)), lambda d: F.when(_is_card(d), F.struct(likely(d).alias("likely"), b.alias("b"), a.alias("a"))))
+    best = F.transform(groups, lambda _, a: F.array_max(F.transform(F.sequence(a + 1, F.least(a + 5, F.size(groups))), lambda b: run(a, b))))
+
+    def taken(found):
+        # A run gives way to a likelier one that begins inside it.
+        gives_way = lambda x: ~x["likely"] & F.exists(F.slice(found, x["a"] + 2, x["b"] - x["a"] - 1), lambda y: F.coalesce(y["likely"], F.lit(False)))
+        free = F.filter(found, lambda x: x.isNotNull() & ~gives_way(x))
+        last = lambda t: F.coalesce(F.get(t, F.size(t) - 1)["b"], F.lit(0))
+        return F.aggregate(free, F.slice(free, 1, 0), lambda t, x: F.when(x["a"] >= last(t), F.concat(t, F.array(x))).otherwise(t))
+
+    def spliced(t):
+        end = lambda k: F.coalesce(F.get(t, k)["b"], F.lit(0))
+        return F.concat(F.array_join(F.transform(t, lambda x, k: F.concat(text(end(k - 1), x["a"]), replaced(text(x["a"], x["b"])))), ""),
+                        text(end(F.size(t) - 1), F.size(groups)))
+
+    return _let(_let(best, taken), spliced)
 
 
 def _phone(match: Column, key: str) -> Column:
