@@ -7,6 +7,10 @@ documents survive.  E-mail addresses and secret tokens have no numeric range; th
 get keyed digests in their own format.  Numbers that fail validation (a wrong check
 digit, an octet over 255, an impossible date) aren't personal data and stay.  A card
 number is also found among other numbers, if it has at most five groups of digits.
+
+Phone numbers are found with a country code, with an area code in brackets or after a
+0, and in the form 212-555-0187; ten digits without any mark are not.  Dates are found
+in digits with hyphens, slashes or dots, the year first or last; months in words are not.
 Only DataFrame functions are used.
 """
 
@@ -16,16 +20,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+COUNTRY = "(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
+_LOCAL = r"[2-9][0-9]{2}[ .-][2-9][0-9]{2}[ .-][0-9]{4}(?![0-9])"
+_PHONES = "|".join([
+    r"\+?1?[ .-]?\([0-9]{3}\)[ .-]?[0-9]{3}[ .-]?[0-9]{4}",
+    rf"(?:\+?1[ .-])?{_LOCAL}",
+    r"\+1(?:[ .-]?[0-9]){10}",
+    rf"(?:\+(?!1){COUNTRY}|00(?!1){COUNTRY}(?=[ ./(-]))(?:[ ./-]?\([0-9]{{1,5}}\))?(?:[ ./-]?[0-9]){{6,12}}",
+    r"\(0[1-9][0-9]{0,3}\)(?:[ ./-]?[0-9]){5,9}",
+    r"(?=[0-9]{2,5}[ ./-])0[1-9](?:[ ./-]?[0-9]){7,9}",
+])
+_DATES = "|".join(rf"(?<![0-9]|[0-9]{s})(?:[0-9]{{4}}{s}[0-9]{{1,2}}{s}[0-9]{{1,2}}|[0-9]{{1,2}}{s}[0-9]{{1,2}}{s}[0-9]{{4}}{short})(?![0-9]|{s}[0-9])"
+                  for s, short in (("-", ""), ("/", "|[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}"), (r"\.", r"|[0-9]{2}\.[0-9]{2}\.[0-9]{2}")))
 #: A name of a kind and what it looks like.  A match begins where its first run of characters does.
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
-    "phone": r"(?<![\p{L}\p{N}])\+?1?[ .-]?\([0-9]{3}\)[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])",
-    "date": r"(?<![0-9.-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])",
+    "date": f"(?:{_DATES})",
     "ip": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])",
+    "phone": rf"(?<![\p{{L}}\p{{N}}]|[0-9][.-])(?:{_PHONES})(?![0-9])",
 }
-# A row of numbers with blanks or hyphens; a date in it stands for itself.
-KINDS["card"] = r"(?<![0-9])(?=[0-9](?:[ -]?[0-9]){12})[0-9]++(?:[ -](?!%s)[0-9]++)*+" % KINDS["date"]
+# A row of numbers with blanks or hyphens; dates and phone numbers in it stand for themselves.
+KINDS["card"] = r"(?<![0-9])(?=[0-9](?:[ -]?[0-9]){12})[0-9]++(?:[ -](?!%s|%s)[0-9]++)*+" % (KINDS["date"], _LOCAL)
 PATTERN = "|".join(KINDS.values())
 _FIRST_DAY, _DAYS = "1900-01-01", 73049
 
@@ -115,9 +131,13 @@ def _inner_cards(groups: Column, replaced) -> Column:
 
 
 def _phone(match: Column, key: str) -> Column:
-    # The country code stays.
-    return _let(_digits(match), lambda d: _fill(match, F.concat(
-        F.substr(d, F.lit(1), F.char_length(d) - 10), permute_digits(F.right(d, F.lit(10)), key))))
+    """The country code and a leading 0 stay; the rest is the same in every way to write a number."""
+    kept = F.regexp_extract(F.regexp_replace(match, "[^0-9+]", ""), rf"^(?:(?:\+|00){COUNTRY}0?|0|1(?=[0-9]{{10}}$))?", 0)
+    # Numbers that could be dialled stay so: the permutation goes on until it finds one.
+    dialled = lambda x: F.when(x.rlike("^[2-9][0-9]{2}[2-9][0-9]{6}$"), 2).when(x.rlike("^[1-9]"), 1).otherwise(0)
+    other = lambda d: F.aggregate(F.sequence(F.lit(1), F.lit(40)), permute_digits(d, key),
+                                  lambda v, _: F.when(dialled(v) == dialled(d), v).otherwise(permute_digits(v, key)))
+    return _let(_digits(kept), lambda k: _let(F.substr(_digits(match), F.char_length(k) + 1), lambda d: _fill(match, F.concat(k, other(d)))))
 
 
 def _ip(match: Column, key: str) -> Column:
@@ -128,12 +148,43 @@ def _ip(match: Column, key: str) -> Column:
 
 
 def _date(match: Column, key: str) -> Column:
-    """Another day from 1900 to 2099; the year's last digits walk until the day exists."""
-    day = F.datediff(F.try_to_date(match, "yyyy-MM-dd"), F.lit(_FIRST_DAY).cast("date"))
-    # 73,049 days lie below 271 x 270; a result beyond them is permuted again.
+    """Another day from 1900 to 2099, written in the same way.
+
+    The day is permuted until it exists and, as the one before, does or doesn't come
+    after the 12th; so the order of day and month reads the same.  Where both orders
+    are possible the day comes first.  Short years are 1950 to 2049.
+    """
+    first = F.lit(_FIRST_DAY).cast("date")
+    # 73,049 days lie below 271 x 270.
     once = lambda n: _let(feistel(F.floor(n / 270), n % 270, F.lit(271), F.lit(270), key), lambda m: m["l"] * 270 + m["r"])
-    walk = lambda n: F.aggregate(F.sequence(F.lit(1), F.lit(40)), once(n), lambda v, _: F.when(v >= _DAYS, once(v)).otherwise(v))
-    return _let(day, lambda n: F.when((n >= 0) & (n < _DAYS), F.date_add(F.lit(_FIRST_DAY).cast("date"), walk(n).cast("int")).cast("string")).otherwise(match))
+    date = lambda n: F.date_add(first, n.cast("int"))
+    late = lambda n: F.day(date(n)) > 12
+
+    def other(n, short):
+        fits = lambda v: (v < _DAYS) & (late(v) == late(n)) & (~short | F.year(date(v)).between(1950, 2049))
+        return F.aggregate(F.sequence(F.lit(1), F.lit(200)), once(n), lambda v, _: F.when(fits(v), v).otherwise(once(v)))
+
+    def written(p):
+        part = lambda k: F.get(p, F.lit(k))
+        year_first, month_first = F.char_length(part(0)) == 4, part(1).cast("int") > 12
+        year = F.when(year_first, part(0)).otherwise(part(2))
+        short = F.char_length(year) == 2
+        full = F.when(~short, year).when(year < "50", F.concat(F.lit("20"), year)).otherwise(F.concat(F.lit("19"), year))
+        month = F.when(year_first | ~month_first, part(1)).otherwise(part(0))
+        day = F.when(year_first, part(2)).when(month_first, part(1)).otherwise(part(0))
+        number = F.datediff(F.try_to_date(F.concat_ws("-", full, F.lpad(month, 2, "0"), F.lpad(day, 2, "0")), "yyyy-MM-dd"), first)
+        padded = (F.char_length(month) == 2) & (F.char_length(day) == 2)
+
+        def text(d):
+            two = lambda x: F.when(padded, F.lpad(x.cast("string"), 2, "0")).otherwise(x.cast("string"))
+            y, m, t = F.right(F.year(d).cast("string"), F.char_length(year)), two(F.month(d)), two(F.day(d))
+            ordered = F.when(year_first, F.array(y, m, t)).when(month_first, F.array(m, t, y)).otherwise(F.array(t, m, y))
+            return F.array_join(F.transform(ordered, lambda x, k: F.when(k > 0, F.concat(sign, x)).otherwise(x)), "")
+
+        sign = F.regexp_extract(match, "[./-]", 0)
+        return _let(number, lambda n: F.when((n >= 0) & (n < _DAYS), _let(date(other(n, short)), text)).otherwise(match))
+
+    return _let(F.split(match, "[./-]"), written)
 
 
 def pseudonym(match: Column, key: str) -> Column:
@@ -143,9 +194,9 @@ def pseudonym(match: Column, key: str) -> Column:
     secret = F.substr(digest(), F.lit(1), F.char_length(match))
     return (F.when(F.contains(match, F.lit("@")), F.concat(F.lit("user-"), F.substr(digest(), F.lit(1), F.lit(16)), F.lit("@example.invalid")))
             .when(whole("secret"), F.when(match == F.upper(match), F.upper(secret)).otherwise(secret))
-            .when(F.contains(match, F.lit("(")), _phone(match, key))
             .when(whole("date"), _date(match, key))
             .when(whole("ip"), _ip(match, key))
+            .when(whole("phone"), _phone(match, key))
             .otherwise(_card(match, key)))
 
 
