@@ -21,10 +21,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = ngram_join.similar_documents(docs)
-    copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, with the smallest id."""
+    return ngram_join.one_of_similar(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +33,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it."""
-    taken = mixing.mix_sources(docs).where("taken > 0").select("doc_id", F.expr("taken div size").cast("int").alias("times"))
-    return docs.join(taken, "doc_id").withColumn("time", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    taken = mixing.mix_sources(docs, whole=True).where("taken > 0").select("document", F.expr("taken div size").cast("int").alias("times"))
+    return taken.withColumn("time", F.explode(F.sequence(F.lit(1), "times"))).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
-                most: float = MOST_PASSES, seed: int = 17) -> DataFrame:
+                most: float = MOST_PASSES, seed: int = 17, whole: bool = False) -> DataFrame:
     """How many words the mix takes of every document, repeats counted.
 
     ``docs`` has doc_id, source and text.  Returns (doc_id, size, source_size, target,
@@ -57,11 +57,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     that a budget reaches goes in if at least half of it fits, so a source misses
     its target by half a document at most.  Null texts have size 0, a null source is
     a source, equal keys follow by doc_id, and repeated rows are drawn one by one.
+    With ``whole``, the column ``document`` holds all columns of the row that was drawn.
     """
+    carried = ["document"] if whole else []
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11)
     chance = (bits + 0.5) / float(1 << 53)
     rows = docs.select("doc_id", F.struct("source").alias("s"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-                       (-F.log(chance) / letter_share(F.col("text"))).alias("key")).checkpoint()
+                       (-F.log(chance) / letter_share(F.col("text"))).alias("key"),
+                       *(F.struct(*docs.columns).alias(x) for x in carried)).checkpoint()
     rows = rows.withColumn("range", F.floor(KEY_RANGES * (1 - F.exp(-F.col("key")))))
     ranges = rows.groupBy("s", "range").agg(F.sum("size").alias("range_size")).checkpoint()
     sizes = ranges.groupBy("s").agg(F.sum("range_size").alias("source_size")).select("s.source", "source_size")
@@ -75,4 +78,4 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
         Window.partitionBy("s", "range").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
     return (rows.join(ranges, ["s", "range"]).withColumn("reached", reached)
             .select("doc_id", "size", "source_size", "target",
-                    (F.col("size") * (passes + F.when(F.col("reached") <= budget, 1).otherwise(0))).alias("taken")))
+                    (F.col("size") * (passes + F.when(F.col("reached") <= budget, 1).otherwise(0))).alias("taken"), *carried))

@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.components import connected_components
@@ -55,24 +55,29 @@ def _set_ids(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
+def _row_key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart by id and text; a null id is one of its own."""
+    return F.xxhash64(F.col(id_col).isNull(), id_col, F.col(text_col).isNull(), text_col)
+
+
 def ngram_set_ids(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   words: int = NGRAM_WORDS) -> DataFrame:
-    """(doc_id, n_shingles, set_id) of every row; equal sets have equal ids."""
+    """(doc_id, row_key, n_shingles, set_id) of every row; equal sets have equal ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, ids = [], []
-            for _, data, ends in text_slices(batch.column(1)):
+            for _, data, ends in text_slices(batch.column(2)):
                 grams, offsets = shingle_sets(data, ends, words)
                 sizes.append(np.diff(offsets))
                 ids.append(_set_ids(grams, offsets))
             if sizes:
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(np.concatenate(sizes), pa.int64()), pa.array(np.concatenate(ids))],
-                    ["doc_id", "n_shingles", "set_id"])
+                    [batch.column(0), batch.column(1), pa.array(np.concatenate(sizes), pa.int64()), pa.array(np.concatenate(ids))],
+                    ["doc_id", "row_key", "n_shingles", "set_id"])
 
-    return (docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
-            .mapInArrow(run, "doc_id long, n_shingles long, set_id long"))
+    return (docs.select(F.col(id_col).cast("long"), _row_key(id_col, text_col), F.col(text_col).cast("string"))
+            .mapInArrow(run, "doc_id long, row_key long, n_shingles long, set_id long"))
 
 
 class _Packer:
@@ -284,15 +289,8 @@ def _labelled(posted: DataFrame, groups: DataFrame | None) -> DataFrame:
             .select("gram", "x", F.coalesce("component", "x.set_id").alias("part")))
 
 
-def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      words: int = NGRAM_WORDS, percent: int = PERCENT) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every row of ``docs``.
-
-    ``component_id`` is the smallest doc_id that links of at least ``percent``
-    per cent Jaccard similarity reach, the document itself included.  A text without
-    words, or null, has no shingles and no links.  Rows without a doc_id keep a null
-    component unless linked rows have an id.  Repeated rows give repeated rows.
-    """
+def _grouped_rows(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
+    """(doc_id, row_key, n_shingles, part) of every row; linked rows have the same part."""
     ids = ngram_set_ids(docs, id_col, text_col, words).checkpoint()
     total = ids.agg(F.sum("n_shingles")).first()[0] or 0
     blocks = max(1, -(-total // BLOCK_NGRAMS))
@@ -335,8 +333,35 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         stars = groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
         groups = connected_components(stars.union(last))
 
-    labelled = (ids.join(groups, ids.set_id == groups.node, "left")
-                .withColumn("part", F.coalesce("component", "set_id")))
+    return (ids.join(groups, ids.set_id == groups.node, "left")
+            .select("doc_id", "row_key", "n_shingles", F.coalesce("component", "set_id").alias("part")))
+
+
+def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      words: int = NGRAM_WORDS, percent: int = PERCENT) -> DataFrame:
+    """(doc_id, n_shingles, component_id) of every row of ``docs``.
+
+    ``component_id`` is the smallest doc_id that links of at least ``percent``
+    per cent Jaccard similarity reach, the document itself included.  A text without
+    words, or null, has no shingles and no links.  Rows without a doc_id keep a null
+    component unless linked rows have an id.  Repeated rows give repeated rows.
+    """
+    labelled = _grouped_rows(docs, id_col, text_col, words, percent)
     least = labelled.where("n_shingles > 0").groupBy("part").agg(F.min("doc_id").alias("least"))
     return (labelled.join(least, "part", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id")))
+
+
+def one_of_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   words: int = NGRAM_WORDS, percent: int = PERCENT) -> DataFrame:
+    """One row of ``docs`` for each group of linked rows: one with the smallest id, null last.
+
+    Rows without words have no links; those that repeat an id and text count once.
+    """
+    # A text without words is a group of its own.
+    group = [F.col("n_shingles") > 0, F.when(F.col("n_shingles") > 0, F.col("part")).otherwise(F.col("row_key"))]
+    chosen = (_grouped_rows(docs, id_col, text_col, words, percent).groupBy(*group)
+              .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("least")).select("least.row_key"))
+    turn = F.row_number().over(Window.partitionBy("row_key").orderBy(F.xxhash64(*docs.columns)))
+    once = docs.withColumn("row_key", _row_key(id_col, text_col)).withColumn("turn", turn).where("turn = 1")
+    return once.join(chosen, "row_key", "left_semi").select(docs.columns)
