@@ -123,7 +123,7 @@ def _index(docs: DataFrame, text_col: str, words: int, blocks: int) -> DataFrame
     """Every set's n-grams, packed by block of the hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, entries = [], 0
+        held, entries, packed = [], 0, np.zeros(0, np.int64)
 
         def flush():
             sets, sizes, grams = (np.concatenate(x) for x in zip(*held))
@@ -136,12 +136,15 @@ def _index(docs: DataFrame, text_col: str, words: int, blocks: int) -> DataFrame
                 sizes, ids = np.diff(offsets), _set_ids(grams, offsets)
                 once = np.zeros(len(ids), bool)
                 once[np.unique(ids, return_index=True)[1]] = True
+                # A blob holds a set once, also if copies lie in several slices.
+                once &= ~np.isin(ids, packed)
+                packed = np.append(packed, ids[once])
                 keep = np.repeat(once, sizes)
                 held.append((np.repeat(ids, sizes)[keep], np.repeat(sizes, sizes)[keep], grams[keep]))
                 entries += len(held[-1][0])
                 if entries >= BLOCK_NGRAMS:
                     yield flush()
-                    held, entries = [], 0
+                    held, entries, packed = [], 0, packed[:0]
         if entries:
             yield flush()
 
