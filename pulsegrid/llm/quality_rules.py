@@ -1,10 +1,9 @@
 """Quality rules: text statistics and a log-likelihood ratio against trusted text.
 
-The ratio compares two multinomials over hashed word endings: one of trusted
-documents, one of the whole corpus.  Endings tell markup, symbol noise and broken
-casing from prose in any language of the trusted set.  A document's ratio is its
-mean over the words, and a fixed threshold decides.  All steps are DataFrame
-functions; only per-bucket counts are shuffled.
+The ratio compares two multinomials over hashed word n-grams, single words and pairs:
+one of trusted documents, one of the whole corpus.  A document's ratio is its mean
+over its n-grams, and a fixed threshold decides.  All steps are DataFrame functions;
+only per-bucket counts are shuffled.
 """
 
 from __future__ import annotations
@@ -13,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
-ENDING = 3
+#: Added to every bucket's count in both models, so that n-grams seen too rarely to judge stay near zero.
+PRIOR = 5
 #: The trusted model is fitted on at most this many trusted documents.
 TRUSTED_DOCS = 20_000
 THRESHOLD = -0.25
@@ -28,8 +28,12 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), BLANK), lambda w: w != "")
 
 
-def _bucket(word: Column) -> Column:
-    return F.pmod(F.hash(F.right(word, F.lit(ENDING))), F.lit(BUCKETS))
+def ngram_buckets(words: Column) -> Column:
+    """Buckets of all words, and then of all pairs of neighbours."""
+    bucket = lambda *x: F.pmod(F.hash(*x), F.lit(BUCKETS))
+    return F.get(F.transform(F.array(words), lambda w: F.concat(
+        F.transform(w, lambda x: bucket(x)),
+        F.transform(F.slice(w, 2, F.size(w)), lambda x, i: bucket(F.get(w, i), x)))), F.lit(0))
 
 
 def repeated_words(words: Column, window: int = WINDOW) -> Column:
@@ -69,7 +73,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             .withColumn("n_repeat_words", repeated_words(F.col("words"))).drop("lines"))
 
 
-def ending_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+def ngram_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with ``ratios``: ln(trusted share / corpus share) of every bucket.
 
     Counts cover all documents.  ``trusted`` holds doc_ids, of which the
@@ -78,17 +82,15 @@ def ending_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     chosen = (trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCS).withColumn("good", F.lit(1)))
     counts = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
-              .select(F.explode(F.split("text", BLANK)).alias("word"), "good").where("word <> ''")
-              .groupBy(_bucket(F.col("word")).alias("bucket"))
+              .select(F.explode(ngram_buckets(words_of(F.col("text")))).alias("bucket"), "good").groupBy("bucket")
               .agg(F.count(F.lit(1)).alias("raw"), F.count("good").alias("good")))
     spark = docs.sparkSession
     table = (spark.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left")
              .na.fill(0).groupBy().agg(F.sort_array(F.collect_list(F.struct("bucket", "raw", "good"))).alias("t"),
                                        F.sum("raw").alias("all_raw"), F.sum("good").alias("all_good")))
-    # One prior for both, spread as the corpus is, keeps rare endings near zero.
-    prior = lambda x: (x["raw"] + 1) / (F.col("all_raw") + BUCKETS)
-    return table.select(F.transform("t", lambda x: F.log(
-        (x["good"] + 100 * prior(x)) / (F.col("all_good") + 100) / prior(x)).cast("float")).alias("ratios"))
+    # The corpus is scaled to as many n-grams as the trusted documents have.
+    expected = lambda x: F.coalesce(F.try_divide(x["raw"] * F.col("all_good"), F.col("all_raw")), F.lit(0.0))
+    return table.select(F.transform("t", lambda x: F.log((x["good"] + PRIOR) / (expected(x) + PRIOR)).cast("float")).alias("ratios"))
 
 
 def judge_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -98,10 +100,10 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRE
     its words in repeated runs.  The others stay if their mean ratio reaches the
     threshold.  Without trusted documents every ratio is negligible and all stay.
     """
-    ratios = ending_ratios(docs, trusted).scalar()
-    total = F.aggregate("words", F.lit(0.0), lambda a, w: a + F.get(F.col("ratios"), _bucket(w)))
+    ratios = ngram_ratios(docs, trusted).scalar()
+    total = F.aggregate(ngram_buckets(F.col("words")), F.lit(0.0), lambda a, b: a + F.get(F.col("ratios"), b))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > REPEAT_PERCENT * F.col("n_words"))
     return (text_statistics(docs).withColumn("ratios", ratios)
             .withColumn("base_failed", failed)
-            .withColumn("ratio", F.when(F.col("n_words") > 0, total / F.col("n_words")).otherwise(0.0))
+            .withColumn("ratio", F.when(F.col("n_words") > 0, total / (2 * F.col("n_words") - 1)).otherwise(0.0))
             .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= threshold)).drop("words", "ratios"))
