@@ -40,24 +40,27 @@ class Reader:
         self.turn = rng.normal(0, 0.3, (3 * UNITS, UNITS)).astype(np.float32)
         self.weights = [self.look, self.turn]
 
-    def read(self, steps: np.ndarray) -> list[tuple]:
-        """States after each row of ``steps`` (bytes of all windows), with what led to them."""
+    def read(self, steps: np.ndarray, inside: np.ndarray) -> list[tuple]:
+        """States after each row of ``steps`` (bytes of all windows), with what led to them.
+
+        The state is zero where a window isn't ``inside`` its text.
+        """
         h, seen, u = np.zeros((UNITS, steps.shape[1]), np.float32), [], UNITS
-        for byte in steps:
+        for byte, live in zip(steps, inside):
             x, t = self.look.take(byte, 1), self.turn @ h
             gate = _sigmoid(x[:2 * u] + t[:2 * u])
             new = 2 * _sigmoid(2 * (x[2 * u:] + gate[:u] * t[2 * u:])) - 1
             seen.append((byte, h, gate, new, t[2 * u:]))
-            h = new + gate[u:] * (h - new)
+            h = (new + gate[u:] * (h - new)) * live
         return [*seen, (None, h, None, None, None)]
 
-    def gradients(self, seen: list[tuple], wanted: np.ndarray) -> list[np.ndarray]:
+    def gradients(self, seen: list[tuple], wanted: np.ndarray, inside: np.ndarray) -> list[np.ndarray]:
         """Backpropagation through time; ``wanted`` are the gradients of the states."""
         u, back = UNITS, 0
         look, turn = np.zeros_like(self.look), np.zeros_like(self.turn)
         changes, read = [], []
-        for (byte, h, gate, new, t), want in zip(seen[-2::-1], wanted[::-1]):
-            back = back + want
+        for (byte, h, gate, new, t), want, live in zip(seen[-2::-1], wanted[::-1], inside[::-1]):
+            back = (back + want) * live
             r, z = gate[:u], gate[u:]
             d_new = back * (1 - z) * (1 - new * new)
             d_gate = np.concatenate([d_new * t, back * (h - new)]) * gate * (1 - gate)
@@ -88,17 +91,17 @@ class Network:
         logits /= logits.sum(1, keepdims=True)
         return logits, both
 
-    def label(self, steps: np.ndarray) -> np.ndarray:
-        return self._labels(self.ahead.read(steps), self.behind.read(steps[::-1]))[0]
+    def label(self, steps: np.ndarray, inside: np.ndarray) -> np.ndarray:
+        return self._labels(self.ahead.read(steps, inside), self.behind.read(steps[::-1], inside[::-1]))[0]
 
-    def gradients(self, steps: np.ndarray, language: np.ndarray) -> list[np.ndarray]:
-        first, second = self.ahead.read(steps), self.behind.read(steps[::-1])
+    def gradients(self, steps: np.ndarray, inside: np.ndarray, language: np.ndarray) -> list[np.ndarray]:
+        first, second = self.ahead.read(steps, inside), self.behind.read(steps[::-1], inside[::-1])
         error, both = self._labels(first, second)
         error[:, language, np.arange(len(language))] -= 1
-        error /= steps.size
+        error *= inside[:, None, :] / np.float32(inside.sum())
         out = np.concatenate([np.einsum("tcb,tub->cu", error, both), error.sum((0, 2))[:, None]], 1)
         down = self.out[:, :-1].T @ error
-        return [*self.ahead.gradients(first, down[:, :UNITS]), *self.behind.gradients(second, down[::-1, UNITS:]), out]
+        return [*self.ahead.gradients(first, down[:, :UNITS], inside), *self.behind.gradients(second, down[::-1, UNITS:], inside[::-1]), out]
 
 
 def _windows(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -109,9 +112,14 @@ def _windows(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return first, np.minimum(ends[1:][rows] - first, WINDOW), rows
 
 
-def _steps(data: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Bytes of all windows by step; what lies beyond the data repeats its last byte."""
-    return data[np.minimum(first + np.arange(WINDOW)[:, None], len(data) - 1)]
+def _inside(size: np.ndarray) -> np.ndarray:
+    """Which steps of all windows lie in their own text."""
+    return np.arange(WINDOW)[:, None] < size
+
+
+def _steps(data: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Bytes of all windows by step; 0 beyond the end of their text."""
+    return data[np.minimum(first + np.arange(WINDOW)[:, None], len(data) - 1)] * _inside(size)
 
 
 def fit(texts: pa.Array, languages: list[str]) -> Network:
@@ -122,10 +130,11 @@ def fit(texts: pa.Array, languages: list[str]) -> Network:
     for row, data, ends in text_slices(texts):
         first, size, rows = _windows(data, ends)
         if len(first):
-            steps, full = _steps(data, first), size == WINDOW
+            # The last row holds the windows' lengths.
+            steps = np.concatenate([_steps(data, first, size), size[None].astype(np.uint8)])
             known = np.array([names.index(languages[row + r]) for r in rows])
             for x in pools:
-                pools[x].append(steps[:, full & (known == x)])
+                pools[x].append(steps[:, known == x])
     pools = {x: np.concatenate(p, 1) for x, p in pools.items() if p}
     pools = {x: p for x, p in pools.items() if p.shape[1]}
     optimiser = Adam(network.weights, 0.02)
@@ -133,7 +142,7 @@ def fit(texts: pa.Array, languages: list[str]) -> Network:
         optimiser.rate = 0.02 * (1 - step / STEPS) + 0.001
         share = -(-BATCH // len(pools))
         steps = np.concatenate([p[:, rng.integers(0, p.shape[1], share)] for p in pools.values()], 1)
-        optimiser.step(network.gradients(steps, np.repeat(list(pools), share)))
+        optimiser.step(network.gradients(steps[:-1], _inside(steps[-1]), np.repeat(list(pools), share)))
     return network
 
 
@@ -143,8 +152,9 @@ def pooled(network: Network, data: np.ndarray, ends: np.ndarray, together: int =
     total = np.zeros((len(ends) - 1, len(network.languages)))
     for low in range(0, len(first), together):
         part = slice(low, low + together)
-        labels = network.label(_steps(data, first[part]))
-        labels *= (np.arange(WINDOW)[:, None] < size[part])[:, None, :]
+        inside = _inside(size[part])
+        labels = network.label(_steps(data, first[part], size[part]), inside)
+        labels *= inside[:, None, :]
         for k, x in enumerate(labels.sum(0)):
             total[:, k] += np.bincount(rows[part], x, len(total))
     return total / np.maximum(np.diff(ends), 1)[:, None]
