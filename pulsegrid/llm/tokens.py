@@ -3,6 +3,7 @@
 Tokenizers that drop white space encode each blank-separated chunk on its own, and
 a corpus repeats most chunks.  Each Python worker therefore encodes a chunk once and
 looks it up from then on, in later tasks too; the ids equal those of the whole text.
+Tokenizers that keep white space encode whole texts.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ class ChunkEncoder(dict):
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        ids = lambda x: self.tokenizer.encode(x, add_special_tokens=False).ids
+        self.drops_blanks = all(ids(f"{x}a{x}{x}b{x}") == ids("a") + ids("b") for x in " \n")
         self.forget()
 
     def forget(self):
@@ -46,9 +49,10 @@ class ChunkEncoder(dict):
 
     def numbers(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Chunk numbers of all texts, and each text's offsets into them."""
-        if len(self) > REMEMBERED:
+        # Whole texts seldom repeat, so they aren't remembered.
+        if len(self) > REMEMBERED or not self.drops_blanks:
             self.forget()
-        split = [(x or "").replace("\n", " ").split(" ") for x in texts]
+        split = [(x or "").replace("\n", " ").split(" ") if self.drops_blanks else [x or ""] for x in texts]
         numbers = [np.fromiter(map(self.__getitem__, x), np.int64, len(x)) for x in split]
         if self.new:
             self._learn()
