@@ -16,8 +16,8 @@ from pulsegrid.llm.text import WORD
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_PASSES = 2
-#: Ranges of the sampling key; only the rows of one range of a source are sorted together.
-KEY_RANGES = 4096
+#: Ranges of the sampling key for each unit of its logarithm; only the rows of one range of a source are sorted together.
+KEY_RANGES = 512
 
 
 def letter_share(text: Column) -> Column:
@@ -26,6 +26,15 @@ def letter_share(text: Column) -> Column:
     return F.greatest(F.lit(0.05), F.coalesce(F.try_divide(plain, F.regexp_count(text, F.lit(WORD))), F.lit(0.0)))
 
 
+def key_range(key: Column) -> Column:
+    """The range of a sampling key.
+
+    The logarithm of an exponential key has the same spread for every weight, so no
+    range gets more than 1 in e * KEY_RANGES of a source's rows, whatever their weights.
+    """
+    return F.floor(KEY_RANGES * F.log(F.greatest(key, F.lit(2.0 ** -60))))
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
                    most: float = MOST_PASSES) -> DataFrame:
     """(source, source_size, target) from a table (source, source_size).
@@ -65,7 +74,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     rows = docs.select("doc_id", F.struct("source").alias("s"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
                        (-F.log(chance) / letter_share(F.col("text"))).alias("key"),
                        *(F.struct(*docs.columns).alias(x) for x in carried)).checkpoint()
-    rows = rows.withColumn("range", F.floor(KEY_RANGES * (1 - F.exp(-F.col("key")))))
+    rows = rows.withColumn("range", key_range(F.col("key")))
     ranges = rows.groupBy("s", "range").agg(F.sum("size").alias("range_size")).checkpoint()
     sizes = ranges.groupBy("s").agg(F.sum("range_size").alias("source_size")).select("s.source", "source_size")
     targets = source_targets(sizes, weights, share, most).select(F.struct("source").alias("s"), "source_size", "target")
