@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.tokens import text_runs, worker_encoder
+from pulsegrid.llm.tokens import shared_encoder, text_runs
 
 CONTEXT = 4096
 END_ID = 2
@@ -72,8 +72,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, context: int = CONTEXT, end_
     Repeated rows are packed each.
     """
 
+    shared = shared_encoder(tokenizer)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(tokenizer)
+        encoder = shared()
         base = TaskContext.get().partitionId() << 32
         names, ids, sizes = [], [], []
 

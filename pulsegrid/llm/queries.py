@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm import (language_id, mixing, ngram_join, packing, pii, quality_model, quality_rules,
-                           token_counts, vector_search)
+from pulsegrid.llm import (alignment, best_fit, language_id, mixing, ngram_join, packing, pii, quality_model,
+                           quality_rules, token_counts, vector_search)
 from pulsegrid.sources.tables import read_table
 
 #: Key of the pseudonyms; set the variable to a secret of your own in production.
@@ -75,3 +75,14 @@ def token_totals(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Training sequences of at most 4,096 tokens, by piece."""
     return packing.pack_documents(read_table(spark, root, "documents"), tokenizer_file())
+
+
+def fewest_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Whole documents in as few sequences of 4,096 tokens as possible, by piece."""
+    return best_fit.pack_best_fit(read_table(spark, root, "documents"), tokenizer_file())
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    return alignment.align_tokenizers(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                      tokenizer_file("piece_bpe_32k.model"))

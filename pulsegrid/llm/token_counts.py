@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.tokens import text_runs, worker_encoder
+from pulsegrid.llm.tokens import shared_encoder, text_runs
 
 #: Lengths that are summed together first, so that no task holds the whole histogram.
 SPAN = 1024
@@ -22,8 +22,10 @@ SPAN = 1024
 def token_lengths(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame:
     """(length) of every document in tokens; a null text has 0."""
 
+    shared = shared_encoder(tokenizer)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(tokenizer)
+        encoder = shared()
         for batch in batches:
             for _, texts in text_runs(batch, 0):
                 yield pa.RecordBatch.from_arrays([pa.array(encoder.lengths(texts), pa.int64())], ["length"])
