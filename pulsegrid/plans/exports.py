@@ -7,6 +7,7 @@ Each function takes a session and a study root holding
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsegrid.operators import daily as M
 from pulsegrid.operators import quality as Q
@@ -14,6 +15,7 @@ from pulsegrid.operators.dedupe import READ_ORDER, SAMPLE_KEY, dedupe_audit, fir
 from pulsegrid.plans.daily import daily_parts_from
 from pulsegrid.session import scratch_path
 from pulsegrid.sources import exports as X
+from pulsegrid.sources.folder import export_files_from_tree
 from pulsegrid.sources.stage import write_by_type, write_stage
 from pulsegrid.sources.tables import export_files
 
@@ -46,45 +48,53 @@ def coerce_numeric(spark: SparkSession, root: str) -> DataFrame:
     return X.coerce_numeric(X.read_exports(_files(spark, root)))
 
 
-def stacked_exports(files: DataFrame) -> DataFrame:
-    """Every data line of every valid file as a wide row, before dedup."""
-    return X.stack_exports(files, X.extra_header_columns(files))
+def first_rows(stacked: DataFrame) -> DataFrame:
+    """Kept samples of stacked exports: the first per sample key in read order."""
+    return first_in_read_order(stacked, SAMPLE_KEY, READ_ORDER).drop("line_no")
 
 
 def ingest_exports(files: DataFrame) -> DataFrame:
-    """Kept samples of the export tree: first per sample key in read order."""
-    stacked = stacked_exports(files)
-    kept = first_in_read_order(stacked, SAMPLE_KEY, READ_ORDER)
-    return kept.drop("line_no")
+    """Kept samples of the export tree, without storing anything."""
+    return first_rows(X.spread_fields(X.stack_exports(files)))
 
 
 def export_dedupe_audit(spark: SparkSession, root: str) -> DataFrame:
     """Stacked data lines before and after dropping repeated samples."""
-    return dedupe_audit(stacked_exports(_files(spark, root)))
+    return dedupe_audit(X.stack_exports(_files(spark, root)))
 
 
-def export_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Stage the export tree and return the stored raw observation table.
+def ingest_files(spark: SparkSession, files: DataFrame, out: str) -> DataFrame:
+    """Stage export files and return the stored raw observation table.
 
-    Writes under ``out`` (a fresh folder below the checkpoint root if not
-    given), replacing earlier output: ``raw_observations``, ``qc_counts``,
-    ``dedupe_audit`` (rows before and after dedup) and ``skipped_files``
-    (files without header or rows, which never reach the raw table).
+    Writes under ``out``, replacing earlier output: ``raw_observations``,
+    ``qc_counts``, ``dedupe_audit`` (rows before and after dedup) and
+    ``skipped_files`` (files without header or rows, which never reach the
+    raw table).  The text is read and parsed once; everything else reads the
+    parsed rows.
     """
-    out = out or scratch_path(spark, "export-ingest")
-    files = _files(spark, root)
-    X.skipped_export_files(files).write.mode("overwrite").parquet(f"{out}/skipped_files")
-    # The text is parsed once; dedup and audit read the stored rows.
-    path = scratch_path(spark, "stacked-exports")
-    write_stage(stacked_exports(files), path)
-    stacked = spark.read.parquet(path)
-    write_stage(first_in_read_order(stacked, SAMPLE_KEY, READ_ORDER).drop("line_no"), f"{out}/raw_observations")
+    path = scratch_path(spark, "parsed-exports")
+    write_stage(X.parse_exports(files), path)
+    parsed = spark.read.parquet(path)
+    skipped = parsed.filter("skipped IS NOT NULL")
+    write_stage(skipped.select(F.col("source_path").alias("path"), F.col("skipped").alias("reason")), f"{out}/skipped_files")
+    stacked = parsed.filter("skipped IS NULL").drop("skipped")
+    write_stage(first_rows(X.spread_fields(stacked)), f"{out}/raw_observations")
     raw = spark.read.parquet(f"{out}/raw_observations")
     write_stage(Q.qc_counts(raw), f"{out}/qc_counts")
     write_stage(dedupe_audit(stacked), f"{out}/dedupe_audit")
     return raw
 
 
+def export_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """:func:`ingest_files` for a study's table of export files."""
+    return ingest_files(spark, _files(spark, root), out or scratch_path(spark, "export-ingest"))
+
+
+def export_folder_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """:func:`ingest_files` for an export folder as it was downloaded."""
+    return ingest_files(spark, export_files_from_tree(spark, folder), out or scratch_path(spark, "folder-ingest"))
+
+
 def end_to_end_daily_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """From export files to the combined daily table in one run.
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pulsegrid.operators.approx import approx_coverage
 from pulsegrid.operators.daily import hour_bucket
 from pulsegrid.plans import samples
-from pulsegrid.sources.exports import export_files_from_tree, stack_exports
+from pulsegrid.sources.exports import stack_exports
+from pulsegrid.sources.folder import export_files_from_tree
 from pulsegrid.sources.tables import SAMPLE_SCHEMA
 from pulsegrid.streaming import jobs, store
 
