@@ -6,17 +6,20 @@ Each function takes a session and a study root holding
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.operators import daily as M
 from pulsegrid.operators import quality as Q
+from pulsegrid.operators.clean import add_time_columns, validate_observations
 from pulsegrid.operators.dedupe import READ_ORDER, SAMPLE_KEY, dedupe_audit, first_in_read_order
 from pulsegrid.plans.daily import daily_parts_from
 from pulsegrid.session import scratch_path
 from pulsegrid.sources import exports as X
 from pulsegrid.sources.folder import export_files_from_tree
-from pulsegrid.sources.stage import write_by_type, write_stage
+from pulsegrid.sources.stage import publish, with_type_key, write_by_type, write_stage
 from pulsegrid.sources.tables import export_files
 
 
@@ -95,17 +98,41 @@ def export_folder_ingest(spark: SparkSession, folder: str, out: str | None = Non
     return ingest_files(spark, export_files_from_tree(spark, folder), out or scratch_path(spark, "folder-ingest"))
 
 
+def ingest_by_type(spark: SparkSession, files: DataFrame, out: str) -> DataFrame:
+    """From export files straight to the clean tables by type, ``out``/clean_by_type.
+
+    The rows are those of :func:`ingest_files` with UTC and local times, one
+    partition for each type key; no table is stored in between.  They are written
+    beside the earlier tables and take their place once checked: without rows, or
+    without any timestamp, the job fails and the earlier tables stay.
+    """
+    stacked = X.spread_fields(X.stack_exports(files), X.further_fields(files))
+    clean = with_type_key(first_rows(stacked))
+    columns = clean.columns
+    clean = add_time_columns(spark, clean)
+    columns += [c for c in clean.columns if c not in columns]
+    staged = f"{out.rstrip('/')}/clean_by_type.staged-{uuid.uuid4().hex[:12]}"
+    write_by_type(clean, staged)
+    validate_observations(spark.read.schema(clean.schema).parquet(staged))
+    publish(spark, staged, f"{out}/clean_by_type")
+    return spark.read.parquet(f"{out}/clean_by_type").select(columns)
+
+
+def export_ingest_by_type(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """:func:`ingest_by_type` for a study's table of export files."""
+    return ingest_by_type(spark, _files(spark, root), out or scratch_path(spark, "ingest-by-type"))
+
+
 def end_to_end_daily_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """From export files to the combined daily table in one run.
 
-    Ingests the tree (raw table), adds time columns (clean table, also
-    written by type), derives the five daily metric tables, joins them and
+    Ingests the tree (raw table), fails if that is unusable, adds time columns
+    (clean table, also written by type), derives the five daily metric tables, joins them and
     checks for duplicate days; every stage is written under ``out``.
     """
-    from pulsegrid.operators.clean import add_time_columns
-
     out = out or scratch_path(spark, "end-to-end")
     raw = export_ingest(spark, root, f"{out}/ingest")
+    validate_observations(raw)
     clean = add_time_columns(spark, raw)
     write_stage(clean, f"{out}/clean_observations")
     stored = spark.read.parquet(f"{out}/clean_observations")

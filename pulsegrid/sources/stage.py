@@ -6,6 +6,8 @@ back by the next stage, which also cuts the lineage of long plans.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,22 @@ def write_by_type(df: DataFrame, path: str) -> None:
           .write.mode("overwrite").partitionBy("type_key").parquet(path))
 
 
+def publish(spark: SparkSession, staged: str, path: str) -> None:
+    """Put the finished folder ``staged`` in the place of the table at ``path``.
+
+    Two renames, so readers never see half a table.  The replaced one stays
+    beside it, with a suffix, until someone removes it.
+    """
+    jvm = spark.sparkContext._jvm
+    new, old = (jvm.org.apache.hadoop.fs.Path(x) for x in (staged, path))
+    fs = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(old.getParent())
+    if fs.exists(old) and not fs.rename(old, jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex[:12]}")):
+        raise OSError(f"could not move the earlier table at {path}")
+    if not fs.rename(new, old):
+        raise OSError(f"could not move {staged} to {path}")
+
+
 def type_partition_counts(df: DataFrame) -> DataFrame:
     """(data_type, type_key, n_rows) of a table about to be split by type."""
     return (with_type_key(df).groupBy("data_type", "type_key")

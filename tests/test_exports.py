@@ -2,6 +2,7 @@
 
 import pytest
 
+from pulsegrid.operators.clean import ValidationError, add_time_columns
 from pulsegrid.plans import exports
 from pulsegrid.sources.exports import parse_exports, stored_names
 
@@ -45,6 +46,29 @@ def test_no_files_give_an_empty_table(spark, tmp_path):
     assert raw.count() == 0 and raw.columns[-1] == "sampleFlag"
 
 
+def test_tables_by_type_match_the_ingest(spark, tmp_path):
+    files = [("b/P/garmin-x-1/1.csv", f"{HEADER},bbi,Bbi\nEurope/Oslo,1710000000000,x,d,800,9\nUTC,1710000000000,x,d,801,9\nUTC,never,x,d,5,9\n"),
+             ("b/P/garmin-x.1/2.csv", f"{HEADER},steps\nMars,1710000000000,x,d,7\n"), ("b/P/garmin-x/3.csv", "nothing")]
+    table = spark.createDataFrame(files, "path string, content string")
+    got = exports.ingest_by_type(spark, table, str(tmp_path / "out"))
+    want = add_time_columns(spark, ingested(spark, files, tmp_path / "whole"))
+    assert got.columns == [*want.columns[:19], "type_key", *want.columns[19:]] and got.columns[18] == "Bbi_2"
+    assert sorted(map(str, got.drop("type_key").collect())) == sorted(map(str, want.collect())) and got.count() == 3
+    # Types with the same key share its folder.
+    assert [x.name for x in (tmp_path / "out" / "clean_by_type").iterdir() if x.is_dir()] == ["type_key=garmin_x_1"]
+    assert len(list((tmp_path / "out").iterdir())) == 1
+
+
+@pytest.mark.parametrize("text", ["nothing", f"{HEADER}\nUTC,never,x,d\n"])
+def test_unusable_exports_leave_the_earlier_tables(spark, tmp_path, text):
+    run = lambda text: exports.ingest_by_type(spark, spark.createDataFrame([("b/P/garmin-x/1.csv", text)], "path string, content string"), str(tmp_path))
+    for time in (1, 2):
+        run(f"{HEADER}\nUTC,{time},x,d\n")
+    with pytest.raises(ValidationError):
+        run(text)
+    assert [r.unixTimestampInMs for r in spark.read.parquet(f"{tmp_path}/clean_by_type").collect()] == [2]
+
+
 @pytest.fixture()
 def folder(tmp_path):
     """An export folder with odd but valid names, and files that aren't data."""
