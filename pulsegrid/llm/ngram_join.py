@@ -17,8 +17,12 @@ threshold.  The join is exact and proceeds in four steps:
    as its remaining lengths can't reach the threshold.
 
 Groups of many similar sets don't produce all their pairs: each n-gram first
-links its sets to one of them, its hub, and only sets that are still in different
-groups are compared further.
+compares its sets with one of them, its hub, and then with a few more.  Only sets that
+are still in different groups after that are compared further, and links count once
+for two groups.
+
+N-grams are told apart by 64 bits at first and by 32 bits and their block in the index,
+so two unequal ones of very long texts may count as shared, a few in a billion.
 """
 
 from __future__ import annotations
@@ -36,9 +40,11 @@ from pulsegrid.llm.text import mix, shingle_sets, text_slices
 NGRAM_WORDS = 5
 PERCENT = 75
 #: N-grams that one task of the inverted index holds on average.
-BLOCK_NGRAMS = 1 << 21
-#: Rounds in which n-grams link their sets to one of them before groups are compared.
-HUB_ROUNDS = 2
+BLOCK_NGRAMS = 1 << 20
+#: Text bytes that a task turns into n-grams at once.
+SLICE_BYTES = 1 << 20
+#: Sets of an n-gram, its hubs, that all its others are compared with, by round.
+HUBS = (1, 16)
 #: Words of 64 bits that sum up a set's shared n-grams.
 DIGEST_WORDS = 4
 _TOP = (1 << 23) - 1
@@ -67,7 +73,7 @@ def ngram_set_ids(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, ids = [], []
-            for _, data, ends in text_slices(batch.column(2)):
+            for _, data, ends in text_slices(batch.column(2), SLICE_BYTES):
                 grams, offsets = shingle_sets(data, ends, words)
                 sizes.append(np.diff(offsets))
                 ids.append(_set_ids(grams, offsets))
@@ -131,7 +137,7 @@ def _index(docs: DataFrame, text_col: str, words: int, blocks: int) -> DataFrame
             return _Packer.pack(block, sets, sizes, grams, np.uint32)
 
         for batch in batches:
-            for _, data, ends in text_slices(batch.column(0)):
+            for _, data, ends in text_slices(batch.column(0), SLICE_BYTES):
                 grams, offsets = shingle_sets(data, ends, words)
                 sizes, ids = np.diff(offsets), _set_ids(grams, offsets)
                 once = np.zeros(len(ids), bool)
@@ -260,7 +266,7 @@ def tree_overlaps(probe: np.ndarray, n: int, members: list[np.ndarray], sizes: n
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are similar."""
+    """(a, b): groups that are linked by one of ``pairs`` (a, b, part_a, part_b) of similar sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -272,16 +278,22 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             for low, high in zip(first, np.append(first[1:], len(a))):
                 members = [batch.column(5)[int(i)].values.to_numpy() for i in range(low, high)]
                 found[low:high] = tree_overlaps(batch.column(4)[int(low)].values.to_numpy(), n_a[low], members, n_b[low:high], percent)
-            yield pa.RecordBatch.from_arrays([pa.array(a[found]), pa.array(b[found])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([batch.column(k).filter(pa.array(found)) for k in (6, 7)], ["a", "b"])
 
     side = lambda x: sets.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("grams").alias(f"grams_{x}"))
     return (pairs.join(side("b"), "b").join(side("a"), "a")
-            .select("a", "b", "n_a", "n_b", "grams_a", "grams_b").mapInArrow(run, "a long, b long"))
+            .select("a", "b", "n_a", "n_b", "grams_a", "grams_b", "part_a", "part_b").mapInArrow(run, "a long, b long").distinct())
 
 
-def _hub_labels(links: DataFrame) -> DataFrame:
-    """Label each linked set with the smallest hub it is linked to."""
-    return links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("component"))
+def _merged(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """(node, component): the group of every linked set, after ``links`` (a, b) between groups."""
+    merged = connected_components(links)
+    if groups is None:
+        return merged
+    new = merged.toDF("old", "new")
+    moved = groups.join(new, groups.component == new.old, "left").select("node", F.coalesce("new", "component").alias("component"))
+    # A group is named after one of its sets, so the sets without a group so far are all in ``merged``.
+    return moved.union(merged).distinct().checkpoint()
 
 
 def _labelled(posted: DataFrame, groups: DataFrame | None) -> DataFrame:
@@ -310,18 +322,16 @@ def _grouped_rows(docs: DataFrame, id_col: str, text_col: str, words: int, perce
     near = F.expr(f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) AND "
                   f"{100 + percent} * least(x.left, y.left) >= {percent} * (x.n + y.n) AND "
                   f"{100 + percent} * ({differ}) <= {100 - percent} * (x.n + y.n)")
-    links, groups = None, None
-    for turn in range(HUB_ROUNDS):
+    groups = None
+    for turn, most in enumerate(HUBS):
         rows = _labelled(posted, groups)
-        # At first all n-grams of a group choose the same hub, then each one of its own.
+        # At first all n-grams of a group choose the same hub, then each one its own.
         chance = F.xxhash64("x.set_id", F.col("gram") if turn else F.lit(0), F.lit(turn))
-        hubs = rows.groupBy("gram").agg(F.min_by(F.struct("x", "part"), chance).alias("hub"))
-        pairs = (rows.join(hubs, "gram").select("x", "part", F.col("hub.x").alias("y"), F.col("hub.part").alias("part_y"))
-                 .where(near & F.expr("part <> part_y")).select(F.col("y.set_id").alias("a"), F.col("x.set_id").alias("b")).distinct())
-        found = _links(pairs, sets, percent).checkpoint()
-        links = found if links is None else links.union(found)
-        # The first hubs are labels enough for the second round.
-        groups = connected_components(links) if turn else _hub_labels(found)
+        hubs = (rows.withColumn("nth", F.row_number().over(Window.partitionBy("gram").orderBy(chance))).where(F.col("nth") <= most)
+                .select("gram", F.col("x").alias("y"), F.col("part").alias("part_y")))
+        pairs = (rows.join(hubs, "gram").where(near & F.expr("part <> part_y"))
+                 .select(F.col("y.set_id").alias("a"), F.col("x.set_id").alias("b"), F.col("part_y").alias("part_a"), F.col("part").alias("part_b")).distinct())
+        groups = _merged(groups, _links(pairs, sets, percent).checkpoint())
 
     # What is left are pairs of different groups; one of the two isn't in its n-gram's main group.
     rows = _labelled(posted, groups).checkpoint()
@@ -330,11 +340,8 @@ def _grouped_rows(docs: DataFrame, id_col: str, text_col: str, words: int, perce
     rows = rows.join(main, "gram").select("gram", "x", "part", (F.col("part") == F.col("main")).alias("inner"))
     other = rows.select("gram", F.col("x").alias("y"), F.col("part").alias("part_y"), F.col("inner").alias("inner_y"))
     pairs = (rows.where("NOT inner").join(other, "gram").where(near & F.expr("part <> part_y AND (inner_y OR part < part_y)"))
-             .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
-    last = _links(pairs, sets, percent).checkpoint()
-    if not last.isEmpty():
-        stars = groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
-        groups = connected_components(stars.union(last))
+             .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), F.col("part").alias("part_a"), F.col("part_y").alias("part_b")).distinct())
+    groups = _merged(groups, _links(pairs, sets, percent).checkpoint())
 
     return (ids.join(groups, ids.set_id == groups.node, "left")
             .select("doc_id", "row_key", "n_shingles", F.coalesce("component", "set_id").alias("part")))
@@ -365,6 +372,6 @@ def one_of_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     group = [F.col("n_shingles") > 0, F.when(F.col("n_shingles") > 0, F.col("part")).otherwise(F.col("row_key"))]
     chosen = (_grouped_rows(docs, id_col, text_col, words, percent).groupBy(*group)
               .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("least")).select("least.row_key"))
-    turn = F.row_number().over(Window.partitionBy("row_key").orderBy(F.xxhash64(*docs.columns)))
-    once = docs.withColumn("row_key", _row_key(id_col, text_col)).withColumn("turn", turn).where("turn = 1")
-    return once.join(chosen, "row_key", "left_semi").select(docs.columns)
+    turn = F.row_number().over(Window.partitionBy("row_key").orderBy(F.xxhash64("document")))
+    once = docs.select(F.struct(*docs.columns).alias("document"), _row_key(id_col, text_col).alias("row_key")).withColumn("turn", turn).where("turn = 1")
+    return once.join(chosen, "row_key", "left_semi").select("document.*")

@@ -16,7 +16,8 @@ BUCKETS = 1 << 16
 PRIOR = 5
 #: The trusted model is fitted on at most this many trusted documents.
 TRUSTED_DOCS = 20_000
-THRESHOLD = -0.25
+#: Labelled good documents outside the trusted set lie above this, and nearly all bad ones below.
+THRESHOLD = -0.15
 LEAST_WORDS = 10
 REPEAT_PERCENT = 20
 WINDOW = 5
@@ -94,7 +95,9 @@ def ngram_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 
 def judge_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` with its statistics, ``base_failed``, ``ratio`` and ``kept``.
+    """doc_id, statistics, ``base_failed``, ``ratio`` and ``kept`` of every row of ``docs``.
+
+    The column ``document`` holds all columns of the row, whatever their names.
 
     A document fails the base rules with fewer than ten words or with over a fifth of
     its words in repeated runs.  The others stay if their mean ratio reaches the
@@ -103,7 +106,8 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRE
     ratios = ngram_ratios(docs, trusted).scalar()
     total = F.aggregate(ngram_buckets(F.col("words")), F.lit(0.0), lambda a, b: a + F.get(F.col("ratios"), b))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > REPEAT_PERCENT * F.col("n_words"))
-    return (text_statistics(docs).withColumn("ratios", ratios)
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    return (text_statistics(rows).withColumn("ratios", ratios)
             .withColumn("base_failed", failed)
             .withColumn("ratio", F.when(F.col("n_words") > 0, total / (2 * F.col("n_words") - 1)).otherwise(0.0))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= threshold)).drop("words", "ratios"))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= threshold)).drop("text", "words", "ratios"))

@@ -7,6 +7,7 @@ covers the whole table and returns its result as a DataFrame.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from pulsegrid.llm import (alignment, best_fit, language_id, mixing, ngram_join,
                            quality_rules, token_counts, vector_search)
 from pulsegrid.sources.tables import read_table
 
-#: Key of the pseudonyms; set the variable to a secret of your own in production.
-PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "pseudonyms")
+#: Key of the pseudonyms.  Without one of your own, each process makes up a key and forgets it:
+#: its pseudonyms can't be undone, but don't match those of another run either.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
