@@ -17,7 +17,7 @@ from pulsegrid.sources.tables import read_table
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     judged = quality_rules.judge_documents(docs, queries.trusted_documents(spark, sf_dir))
-    return judged.where("kept").select(docs.columns)
+    return judged.where("kept").select("document.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,8 +27,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with pseudonyms for personal data."""
-    done = pii.pseudonymise(docs, queries.PSEUDONYM_KEY)
-    return done.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    done = pii.pseudonymise(docs.select("text", F.struct(*docs.columns).alias("document")), queries.PSEUDONYM_KEY)
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return done.select(*(new.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
