@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.columns import epoch_date
-from pulsegrid.operators.quality import metric_values, numeric_columns
+from pulsegrid.operators.quality import every_variable, metric_values, numeric_columns
 
 # Distinct-count sketches hold 2**14 registers: exact for small groups, and a
 # standard error below 1% for large ones.
@@ -33,11 +33,13 @@ def approx_participants_per_type(raw: DataFrame, bits: int = SKETCH_BITS) -> Dat
 
 def approx_metric_quantiles(daily: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate quartiles of every numeric column of a daily table."""
-    long = metric_values(daily, numeric_columns(daily), keep_nulls=True)
+    columns = numeric_columns(daily)
+    long = metric_values(daily, columns, keep_nulls=True)
     q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
-    return (long.groupBy("variable").agg(q.alias("_q"))
+    found = (long.groupBy("variable").agg(q.alias("_q"))
                 .select("variable", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                         F.col("_q")[2].alias("q3")))
+    return every_variable(found, columns)
 
 
 def approx_coverage(raw: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:

@@ -181,16 +181,23 @@ def histogram(values: DataFrame, bins: Column | int) -> DataFrame:
                          F.coalesce("n", F.lit(0)).cast("long").alias("n")))
 
 
+def every_variable(summary: DataFrame, columns: list[str], counts: tuple[str, ...] = ()) -> DataFrame:
+    """One row of ``summary`` for each column, also if the table has no rows; its ``counts`` are 0 then."""
+    names = summary.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("variable"))
+    return names.join(summary, "variable", "left").na.fill(0, list(counts))
+
+
 def missingness(daily: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Non-missing and missing rows, and percent missing, per metric column."""
-    columns = columns or list(REPORT_METRICS)
+    columns = [c for c in columns or list(REPORT_METRICS) if c in daily.columns]
     long = metric_values(daily, columns, keep_nulls=True)
-    return (long.groupBy("variable")
+    found = (long.groupBy("variable")
                 .agg(F.count("value").alias("n_nonmissing"),
                      F.count_if(F.col("value").isNull()).cast("long").alias("n_missing"),
                      F.count(F.lit(1)).alias("_n"))
                 .withColumn("pct_missing", F.col("n_missing") * 100.0 / F.col("_n"))
                 .drop("_n"))
+    return every_variable(found, columns, ("n_nonmissing", "n_missing"))
 
 
 def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ("participant_id", "date")) -> list[str]:
@@ -245,7 +252,8 @@ def value_summary(values: DataFrame, by: list[str], parts: int = 128) -> DataFra
 
 def column_summary(daily: DataFrame) -> DataFrame:
     """``value_summary`` of each numeric column of a daily table."""
-    return value_summary(metric_values(daily, numeric_columns(daily), keep_nulls=True), ["variable"])
+    columns = numeric_columns(daily)
+    return every_variable(value_summary(metric_values(daily, columns, keep_nulls=True), ["variable"]), columns, ("n_null",))
 
 
 def report_distributions(daily: DataFrame) -> DataFrame:
