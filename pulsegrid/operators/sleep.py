@@ -72,7 +72,9 @@ def minute_signals(kept: DataFrame, spark: SparkSession | None = None,
             raise ValueError("a session is needed to validate zones")
         zone = usable_zone(spark, trimmed_zone(F.col("timezone")))
         rows = rows.withColumn("_zone", zone)
-        aggs.append(F.max_by("_zone", F.when(F.col("_zone").isNotNull(), ms)).alias("zone"))
+        # The data type decides between samples of the same time.
+        latest = F.when(F.col("_zone").isNotNull(), F.struct(ms, "data_type"))
+        aggs.append(F.max_by("_zone", latest).alias("zone"))
     return rows.groupBy(PID, "minute_ms").agg(*aggs)
 
 
