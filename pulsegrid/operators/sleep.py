@@ -273,34 +273,49 @@ def assign_periods(grid: DataFrame) -> DataFrame:
                   .drop("_prev", "_opens", "_offset"))
 
 
-def minute_states(kept: DataFrame, spark: SparkSession | None = None, clock: str = "utc",
-                  wear_half: int = 5, wear_share: float = 0.5,
-                  zc_max: float = 50.0, hr_max: float = 70.0,
-                  sleep_half: int = 2, sleep_share: float = 0.6,
-                  max_gap: int = 10, min_run: int = 20) -> DataFrame:
-    """The whole minute table: grid, signals, night, every sleep step, state, period.
+def _stored(df: DataFrame, spark: SparkSession | None) -> DataFrame:
+    """``df`` from the session's checkpoint folder, where one is configured."""
+    if spark is not None and spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
+def worn_minutes(kept: DataFrame, spark: SparkSession | None = None, clock: str = "utc",
+                 wear_half: int = 5, wear_share: float = 0.5) -> DataFrame:
+    """The dense grid with signals, smoothed wear and each minute's hour, date and night.
 
     The minute signals feed both the grid's span and the grid itself, so
-    they are checkpointed (written to the session's checkpoint folder) when
-    one is configured; the samples are then deduplicated and aggregated once.
+    they are stored; the samples are then deduplicated and aggregated once.
     """
-    signals = minute_signals(kept, spark, with_zone=(clock == "local"))
-    if spark is not None and spark.sparkContext.getCheckpointDir():
-        signals = signals.checkpoint(eager=True)
+    signals = _stored(minute_signals(kept, spark, with_zone=(clock == "local")), spark)
     grid = smooth_wear(densify_minutes(signals), wear_half, wear_share)
     if clock == "local":
         grid = carry_zone(grid)
-    grid = assign_night(grid, clock)
+    return assign_night(grid, clock)
+
+
+def classified_minutes(kept: DataFrame, spark: SparkSession | None = None, clock: str = "utc",
+                       wear_half: int = 5, wear_share: float = 0.5,
+                       zc_max: float = 50.0, hr_max: float = 70.0,
+                       sleep_half: int = 2, sleep_share: float = 0.6,
+                       max_gap: int = 10, min_run: int = 20) -> DataFrame:
+    """:func:`worn_minutes` with every sleep step and each minute's state."""
+    grid = worn_minutes(kept, spark, clock, wear_half, wear_share)
     grid = sleep_candidates(grid, zc_max, hr_max)
     grid = smooth_sleep(grid, sleep_half, sleep_share)
     grid = bridge_gaps(grid, max_gap)
     grid = keep_long_runs(grid, min_run)
-    grid = classify_minutes(grid)
-    # Period numbers read the minutes twice; stored, their windows run once.
-    if spark is not None and spark.sparkContext.getCheckpointDir():
-        grid = grid.checkpoint(eager=True)
-    grid = assign_periods(grid)
-    return grid.withColumn("minute", F.timestamp_millis("minute_ms"))
+    return classify_minutes(grid)
+
+
+def minute_states(kept: DataFrame, spark: SparkSession | None = None, clock: str = "utc",
+                  **limits) -> DataFrame:
+    """The whole minute table: :func:`classified_minutes` with numbered periods.
+
+    Period numbers read the minutes twice; stored, their windows run once.
+    """
+    grid = _stored(classified_minutes(kept, spark, clock, **limits), spark)
+    return assign_periods(grid).withColumn("minute", F.timestamp_millis("minute_ms"))
 
 
 # ------------------------------------------------------------------ summaries

@@ -30,8 +30,7 @@ def _states(spark: SparkSession, root: str, clock: str = "utc") -> DataFrame:
 
 
 def minute_wear(spark: SparkSession, root: str) -> DataFrame:
-    signals = W.minute_signals(_kept(spark, root))
-    grid = W.smooth_wear(W.densify_minutes(signals))
+    grid = W.worn_minutes(_kept(spark, root), spark)
     return grid.select(PID, F.timestamp_millis("minute_ms").alias("minute"), "wear_raw", "wear")
 
 
@@ -41,8 +40,7 @@ def minute_signals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def minute_features(spark: SparkSession, root: str) -> DataFrame:
-    signals = W.minute_signals(_kept(spark, root))
-    grid = W.assign_night(W.smooth_wear(W.densify_minutes(signals)))
+    grid = W.worn_minutes(_kept(spark, root), spark)
     return grid.select(PID, F.timestamp_millis("minute_ms").alias("minute"), "wear_raw", "wear",
                        "zc", "hr", "steps", "hour", "date", "monitoring_date", "in_night")
 
