@@ -46,7 +46,9 @@ def download_conflicts(spark: SparkSession, root: str, out: str | None = None) -
 
     out = out or scratch_path(spark, "download-conflicts")
     raw = device_samples(spark, root)
-    samples = D.sample_agreement(raw)
+    work = scratch_path(spark, "sample-agreement")
+    write_stage(D.sample_agreement(raw), work)
+    samples = spark.read.parquet(work)
     write_stage(raw.join(samples.filter("differ").select(*KEY), KEY, "left_semi"), f"{out}/conflicting_rows")
     timed = F.col("unixTimestampInMs").isNotNull()
     write_stage(samples.groupBy("participant_id", "data_type")

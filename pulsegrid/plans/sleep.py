@@ -156,9 +156,12 @@ def sleep_wake_labelling(spark: SparkSession, root: str, out: str | None = None,
     periods.write.mode("overwrite").parquet(f"{out}/period_summary")
     stored_periods = spark.read.parquet(f"{out}/period_summary")
     W.sleep_wake_periods(stored_periods).write.mode("overwrite").parquet(f"{out}/sleep_wake_periods")
-    W.label_observations(kept, states).select(*LABEL_OUTPUT).write.mode("overwrite").parquet(
-        f"{out}/label_observations")
-    W.period_signal_summary(W.label_observations(kept, states)).write.mode("overwrite").parquet(f"{out}/period_signal_summary")
+    # Samples are deduplicated and joined with their labels once, for both outputs.
+    work = scratch_path(spark, "labelled-samples")
+    W.label_observations(kept, states).write.parquet(work)
+    labeled = spark.read.parquet(work)
+    labeled.select(*LABEL_OUTPUT).write.mode("overwrite").parquet(f"{out}/label_observations")
+    W.period_signal_summary(labeled).write.mode("overwrite").parquet(f"{out}/period_signal_summary")
     W.daily_state_summary(states).write.mode("overwrite").parquet(f"{out}/daily_state_summary")
     return spark.read.parquet(f"{out}/minute_states")
 
