@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -73,3 +74,14 @@ def test_forgotten_words_are_aligned_again(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert alignment.align_tokenizers(spark.createDataFrame([], "doc_id long, text string"), *FILES).count() == 0
+
+
+def test_whole_texts_are_forgotten_by_their_links(monkeypatch):
+    monkeypatch.setattr(alignment, "REMEMBERED", 200)
+    with open(FILES[0], encoding="utf-8") as a, open(FILES[1], "rb") as b:
+        aligner = alignment.WordAligner(a.read(), b.read())
+    held = []
+    for k in range(6):
+        aligner.numbers(pa.array([f"{k}  " + "word " * 120 + "end"]))
+        held.append(len(aligner.links))
+    assert max(held) < 3 * held[0]
