@@ -96,9 +96,13 @@ def minute_grid(signals: DataFrame) -> DataFrame:
 
 
 def densify_minutes(signals: DataFrame) -> DataFrame:
-    """The dense grid with each minute's signals; filled minutes are not worn."""
+    """The dense grid with each minute's signals; filled minutes are not worn.
+
+    Spark takes the grid for as small as the spans it is made from, and would
+    broadcast it; the merge join keeps both sides distributed.
+    """
     grid = minute_grid(signals)
-    joined = grid.join(signals, [PID, "minute_ms"], "left")
+    joined = grid.join(signals.hint("merge"), [PID, "minute_ms"], "left")
     return joined.withColumn("wear_raw", F.coalesce("wear_raw", F.lit(False)))
 
 
@@ -142,15 +146,12 @@ def carry_zone(grid: DataFrame) -> DataFrame:
     """
     in_chunk = Window.partitionBy(PID, "chunk").orderBy("minute_ms").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    per_chunk = (grid.filter(F.col("zone").isNotNull())
-                     .groupBy(PID, "chunk")
-                     .agg(F.max_by("zone", "minute_ms").alias("_last_zone")))
-    earlier = Window.partitionBy(PID).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     # Chunks without any zone still need the seed from before them.
-    all_chunks = grid.select(PID, "chunk").distinct()
-    seeded = (all_chunks.join(per_chunk, [PID, "chunk"], "left")
-                        .withColumn("_seed", F.last("_last_zone", ignorenulls=True).over(earlier))
-                        .select(PID, "chunk", "_seed"))
+    per_chunk = grid.groupBy(PID, "chunk").agg(
+        F.max_by("zone", F.when(F.col("zone").isNotNull(), F.col("minute_ms"))).alias("_last_zone"))
+    earlier = Window.partitionBy(PID).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    seeded = (per_chunk.withColumn("_seed", F.last("_last_zone", ignorenulls=True).over(earlier))
+                       .select(PID, "chunk", "_seed"))
     carried = grid.withColumn("_run", F.last("zone", ignorenulls=True).over(in_chunk))
     return (carried.join(seeded, [PID, "chunk"], "left")
                    .withColumn("zone", F.coalesce("_run", "_seed"))
