@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from pulsegrid.operators import sleep as W
+from pulsegrid.operators.dedupe import first_in_read_order
 
 
 def plan(df):
@@ -17,3 +18,11 @@ def test_minute_grid_is_not_broadcast(spark):
     assert "BroadcastExchange" not in plan(grid.filter("zone IS NOT NULL"))
     last = W.carry_zone(grid).groupBy("chunk").agg(F.max_by("zone", "minute_ms").alias("zone"))
     assert {r["chunk"]: r["zone"] for r in last.collect()} == {0: None, 1: "Asia/Tokyo", 2: "Asia/Tokyo"}
+
+
+def test_samples_are_sorted_only_after_they_are_dealt_out(spark):
+    rows = spark.range(4).select((F.col("id") % 2).alias("k"), F.col("id").alias("line"))
+    kept = first_in_read_order(rows, ["k"], ["line"])
+    below = plan(kept).split("Exchange hashpartitioning")
+    assert len(below) == 2 and "Sort" not in below[1]
+    assert sorted(r["line"] for r in kept.collect()) == [0, 1]
