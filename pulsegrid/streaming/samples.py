@@ -1,4 +1,4 @@
-"""Incremental sample stores: merged batches and streaming upserts.
+"""Incremental sample stores: streaming upserts.
 
 The deduplicated sample store is partitioned by ``type_key`` and
 ``date_utc``.  Every update keeps, per sample key, the row first in read
@@ -25,7 +25,7 @@ from pulsegrid.operators import sleep as W
 from pulsegrid.operators.dedupe import (READ_ORDER, SAMPLE_KEY, first_in_read_order,
                                         null_nan_measures)
 from pulsegrid.sources.tables import SAMPLE_SCHEMA
-from pulsegrid.streaming.store import finish_interrupted, read_store, replace_partitions, touched_filter, upsert
+from pulsegrid.streaming.store import finish_interrupted, overwrite_partitions, read_store, replace_partitions, upsert
 
 STORE_PARTITIONS = ["type_key", "date_utc"]
 SAMPLE_COLUMNS = [f.split()[0] for f in SAMPLE_SCHEMA.split(", ")]
@@ -55,21 +55,6 @@ def stored_samples(spark: SparkSession, store: str, columns: list[str] | None =
     return df.select(*(columns or SAMPLE_COLUMNS))
 
 
-def merge_batches(spark: SparkSession, raw: DataFrame, store: str, staging_root: str,
-                  batches: list[str] | None = None) -> DataFrame:
-    """Merge download batches one at a time, in ascending byte order.
-
-    The store is persisted after each batch.  ``batches`` defaults to every
-    batch folder of ``raw`` (a short list: one per download).
-    """
-    if batches is None:
-        names = [r[0] for r in raw.select("batch_folder").distinct().collect()]
-        batches = sorted((n for n in names if n is not None), key=lambda s: s.encode("utf-8"))
-    for batch in batches:
-        upsert_samples(spark, store, raw.filter(F.col("batch_folder") == batch), staging_root)
-    return stored_samples(spark, store)
-
-
 # ------------------------------------------------------------- derived tables
 
 def _dates(touched: DataFrame, type_keys: list[str] | None = None) -> list:
@@ -100,7 +85,7 @@ def refresh_hourly_steps(spark: SparkSession, store: str, touched: DataFrame, ou
     rows = _store_rows(spark, store, dates, [step_key])
     hourly = M.hourly_steps(rows).select("participant_id", "hour_start", "date",
                                          "hourly_steps", "over_100_flag")
-    replace_partitions(spark, out, hourly, ["date"], staging_root)
+    overwrite_partitions(out, hourly, ["date"])
 
 
 def refresh_minute_wear(spark: SparkSession, store: str, touched: DataFrame, out: str,
@@ -114,7 +99,7 @@ def refresh_minute_wear(spark: SparkSession, store: str, touched: DataFrame, out
     minutes = (W.minute_signals(rows)
                 .select("participant_id", F.timestamp_millis("minute_ms").alias("minute"),
                         "wear_raw", epoch_date(F.col("minute_ms")).alias("date")))
-    replace_partitions(spark, out, minutes, ["date"], staging_root)
+    overwrite_partitions(out, minutes, ["date"])
 
 
 def _date_cond(column: str, dates: list):
@@ -177,7 +162,7 @@ def refresh_daily_adherence(spark: SparkSession, store: str, touched: DataFrame,
     daily = (M.daily_adherence(credited.filter(_date_cond("date", affected)))
               .select("participant_id", "date", "adherence_weartime_24hr",
                       "adherence_weartimepc_24hr"))
-    replace_partitions(spark, out, daily, ["date"], staging_root)
+    overwrite_partitions(out, daily, ["date"])
 
 
 # ------------------------------------------------------------------ streaming

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.sources.tables import SAMPLE_SCHEMA
 from pulsegrid.streaming.jobs import incremental_batch_merge
+from pulsegrid.streaming.store import replace_partitions
 
 
 def test_merging_a_download_leaves_earlier_ones_alone(spark, tmp_path):
@@ -17,3 +18,10 @@ def test_merging_a_download_leaves_earlier_ones_alone(spark, tmp_path):
     rows = merged.select("line_no", "batch_folder", F.input_file_name().alias("file")).collect()
     assert sorted(r[:2] for r in rows) == [(0, "a"), (1, "a"), (2, "a"), (3, "a"), (4, "b"), (5, "b")]
     assert len({r["file"] for r in rows}) == len({(r["file"], r["batch_folder"]) for r in rows}) == 2
+
+
+def test_a_small_partition_is_one_file(spark, tmp_path):
+    rows = spark.range(800).repartition(8).withColumn("day", F.col("id") % 2)
+    replace_partitions(spark, f"{tmp_path}/store", rows, ["day"], f"{tmp_path}/staging")
+    stored = spark.read.parquet(f"{tmp_path}/store")
+    assert stored.count() == 800 and len(stored.inputFiles()) == 2
