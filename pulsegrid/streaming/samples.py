@@ -1,39 +1,42 @@
 """Incremental sample stores: streaming upserts.
 
-The deduplicated sample store is partitioned by ``type_key`` and
-``date_utc``.  Every update keeps, per sample key, the row first in read
-order among the stored and incoming rows, so the store always equals a full
-dedup of everything merged so far, in any arrival order, and re-applying an
-update changes nothing.
-
-Tables derived from the samples (hourly steps, minute wear, daily
-adherence) are partitioned by date and recomputed only for the dates an
-update can change, from the store's rows of those dates.
+The deduplicated sample store is partitioned by participant (``person``, a
+digest of the id) and UTC month.  Every update keeps, per sample key, the row
+first in read order among the stored and incoming rows, so the store always
+equals a full dedup of everything merged so far, in any arrival order, and
+re-applying an update changes nothing.
+
+Participants send their own files, so an update touches few of them and its
+cost follows its own size, not that of the store.
+
+Tables derived from the samples (hourly steps, minute wear, daily adherence)
+are partitioned by participant too and recomputed only for the partitions an
+update can change, from the store's rows of those partitions.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsegrid.functions.columns import epoch_date, type_key
+from pulsegrid.functions.columns import epoch_date
 from pulsegrid.operators import daily as M
 from pulsegrid.operators import sleep as W
 from pulsegrid.operators.dedupe import (READ_ORDER, SAMPLE_KEY, first_in_read_order,
                                         null_nan_measures)
 from pulsegrid.sources.tables import SAMPLE_SCHEMA
-from pulsegrid.streaming.store import finish_interrupted, overwrite_partitions, read_store, replace_partitions, upsert
+from pulsegrid.streaming.store import overwrite_partitions, read_store, touched_filter, upsert
 
-STORE_PARTITIONS = ["type_key", "date_utc"]
+STORE_PARTITIONS = ["person", "month"]
 SAMPLE_COLUMNS = [f.split()[0] for f in SAMPLE_SCHEMA.split(", ")]
 
 
 def _keyed(df: DataFrame) -> DataFrame:
-    return (df.withColumn("type_key", type_key(F.col("data_type")))
-              .withColumn("date_utc", epoch_date(F.col("unixTimestampInMs"))))
+    """Add the partition columns; the letter keeps Spark from reading digests as numbers."""
+    return (df.withColumn("person", F.concat(F.lit("p"), F.hex(F.xxhash64("participant_id"))))
+              .withColumn("date_utc", epoch_date(F.col("unixTimestampInMs")))
+              .withColumn("month", F.trunc("date_utc", "month")))
 
 
 def _dedupe(rows: DataFrame) -> DataFrame:
@@ -42,7 +45,7 @@ def _dedupe(rows: DataFrame) -> DataFrame:
 
 def upsert_samples(spark: SparkSession, store: str, incoming: DataFrame,
                    staging_root: str) -> DataFrame:
-    """Merge raw sample rows into the store; return the touched (type_key, date_utc)."""
+    """Merge raw sample rows into the store; return the touched (person, month)."""
     prepared = _keyed(null_nan_measures(incoming))
     return upsert(spark, store, prepared, STORE_PARTITIONS, _dedupe, staging_root)
 
@@ -57,112 +60,36 @@ def stored_samples(spark: SparkSession, store: str, columns: list[str] | None =
 
 # ------------------------------------------------------------- derived tables
 
-def _dates(touched: DataFrame, type_keys: list[str] | None = None) -> list:
-    rows = touched.collect()
-    return sorted({r["date_utc"] for r in rows
-                   if type_keys is None or r["type_key"] in type_keys},
-                  key=lambda v: (v is None, v))
+def _touched_rows(spark: SparkSession, store: str, touched: DataFrame, partitions: list[str] = STORE_PARTITIONS) -> DataFrame:
+    return read_store(spark, store).filter(touched_filter(touched, partitions))
 
 
-def _store_rows(spark: SparkSession, store: str, dates: list, type_keys: list[str] | None) -> DataFrame:
-    df = read_store(spark, store)
-    present = [d for d in dates if d is not None]
-    cond = F.col("date_utc").isin(present) if present else F.lit(False)
-    if None in dates:
-        cond = cond | F.col("date_utc").isNull()
-    if type_keys is not None:
-        cond = cond & F.col("type_key").isin(type_keys)
-    return df.filter(cond)
-
-
-def refresh_hourly_steps(spark: SparkSession, store: str, touched: DataFrame, out: str,
-                         staging_root: str) -> None:
-    """Recompute the hourly step rows of the touched step days."""
-    step_key = "garmin_device_step"
-    dates = _dates(touched, [step_key])
-    if not dates:
-        return
-    rows = _store_rows(spark, store, dates, [step_key])
-    hourly = M.hourly_steps(rows).select("participant_id", "hour_start", "date",
-                                         "hourly_steps", "over_100_flag")
-    overwrite_partitions(out, hourly, ["date"])
-
-
-def refresh_minute_wear(spark: SparkSession, store: str, touched: DataFrame, out: str,
-                        staging_root: str) -> None:
-    """Recompute the raw wear of every observed minute on the touched days."""
-    dates = _dates(touched)
-    dates = [d for d in dates if d is not None]
-    if not dates:
-        return
-    rows = _store_rows(spark, store, dates, None)
-    minutes = (W.minute_signals(rows)
-                .select("participant_id", F.timestamp_millis("minute_ms").alias("minute"),
-                        "wear_raw", epoch_date(F.col("minute_ms")).alias("date")))
-    overwrite_partitions(out, minutes, ["date"])
-
-
-def _date_cond(column: str, dates: list):
-    present = [d for d in dates if d is not None]
-    cond = F.col(column).isin(present) if present else F.lit(False)
-    return cond | F.col(column).isNull() if None in dates else cond
+def refresh_hourly_steps(spark: SparkSession, store: str, touched: DataFrame, out: str) -> None:
+    """Recompute the hourly step rows of the touched participants and months."""
+    steps = _touched_rows(spark, store, touched).filter(F.col("data_type") == M.STEP)
+    hourly = M.hourly_steps(steps).withColumn("unixTimestampInMs", F.unix_millis("hour_start"))
+    overwrite_partitions(out, _keyed(hourly).select(
+        "participant_id", "hour_start", "date", "hourly_steps", "over_100_flag", *STORE_PARTITIONS), STORE_PARTITIONS)
+
+
+def refresh_minute_wear(spark: SparkSession, store: str, touched: DataFrame, out: str) -> None:
+    """Recompute the raw wear of every observed minute of the touched participants and months."""
+    minutes = W.minute_signals(_touched_rows(spark, store, touched)).withColumnRenamed("minute_ms", "unixTimestampInMs")
+    overwrite_partitions(out, _keyed(minutes).select(
+        "participant_id", F.timestamp_millis("unixTimestampInMs").alias("minute"), "wear_raw", *STORE_PARTITIONS), STORE_PARTITIONS)
 
 
 def refresh_daily_adherence(spark: SparkSession, store: str, touched: DataFrame, out: str,
-                            staging_root: str, cap_min: float = 5.0) -> None:
-    """Recompute the adherence of the days an update can change.
-
-    A new BBI sample changes its own day and the gap of its predecessor.  A
-    predecessor more than ``cap_min`` minutes earlier is credited the cap
-    either way, unless it was the participant's last sample, so the affected
-    days are the touched days, the day before each, and each participant's
-    previous observed day.  Two small state tables beside the output keep
-    the observed BBI days and the last BBI instant per participant, so no
-    update scans the whole store.  Gaps are recomputed from the rows of the
-    affected days and the day after each; a day's last sample with no
-    sample on the next day is credited the cap when a later sample exists.
+                            cap_min: float = 5.0) -> None:
+    """Recompute the adherence of the touched participants.
+
+    A new BBI sample changes its own day and the gap of its predecessor,
+    which may lie in any earlier month, so all of a participant's beats are read.
     """
-    bbi_key = "garmin_device_bbi"
-    dates = _dates(touched, [bbi_key])
-    if not dates:
-        return
-    bbi = read_store(spark, store).filter(F.col("type_key") == bbi_key)
-    new_rows = bbi.filter(_date_cond("date_utc", dates))
-    days_path, last_path = f"{out}/_state_days", f"{out}/_state_last"
-    new_days = new_rows.select("participant_id", "date_utc").distinct()
-    finish_interrupted(spark, days_path, [], staging_root)
-    old_days = read_store(spark, days_path)
-    days = new_days if old_days is None else old_days.unionByName(new_days).distinct()
-    replace_partitions(spark, days_path, days, [], staging_root)
-    new_last = new_rows.groupBy("participant_id").agg(F.max("unixTimestampInMs").alias("last_ms"))
-    finish_interrupted(spark, last_path, [], staging_root)
-    old_last = read_store(spark, last_path)
-    last = new_last if old_last is None else (old_last.unionByName(new_last)
-                                              .groupBy("participant_id")
-                                              .agg(F.max("last_ms").alias("last_ms")))
-    replace_partitions(spark, last_path, last, [], staging_root)
-    days = spark.read.parquet(days_path)
-    order = Window.partitionBy("participant_id").orderBy("date_utc")
-    prev = (days.filter(F.col("date_utc").isNotNull())
-                .withColumn("_prev", F.lag("date_utc").over(order))
-                .filter(_date_cond("date_utc", dates) & F.col("_prev").isNotNull()))
-    previous_days = {r["_prev"] for r in prev.select("_prev").distinct().collect()}
-    real = [d for d in dates if d is not None]
-    affected = sorted(set(real) | {d - timedelta(days=1) for d in real} | previous_days)
-    read_days = sorted(set(affected) | {d + timedelta(days=1) for d in affected})
-    if None in dates:
-        affected, read_days = affected + [None], read_days + [None]
-    rows = bbi.filter(_date_cond("date_utc", read_days))
-    intervals = M.wear_intervals(rows, cap_min=cap_min)
-    with_last = intervals.join(spark.read.parquet(last_path), "participant_id", "left")
-    far = (F.col("next_ts").isNull() & F.col("worn")
-           & (F.col("unixTimestampInMs") < F.col("last_ms")))
-    credited = with_last.withColumn("wear_min", F.when(far, F.lit(float(cap_min)))
-                                                 .otherwise(F.col("wear_min")))
-    daily = (M.daily_adherence(credited.filter(_date_cond("date", affected)))
-              .select("participant_id", "date", "adherence_weartime_24hr",
-                      "adherence_weartimepc_24hr"))
-    overwrite_partitions(out, daily, ["date"])
+    beats = _touched_rows(spark, store, touched, ["person"]).filter(F.col("data_type") == M.BBI)
+    daily = M.daily_adherence(M.wear_intervals(beats, cap_min=cap_min)).withColumn("unixTimestampInMs", F.lit(None).cast("long"))
+    overwrite_partitions(out, _keyed(daily).select(
+        "participant_id", "date", "adherence_weartime_24hr", "adherence_weartimepc_24hr", "person"), ["person"])
 
 
 # ------------------------------------------------------------------ streaming
@@ -197,11 +124,11 @@ def start_sample_upserts(spark: SparkSession, source: str, out: str, checkpoint:
     def apply(batch: DataFrame, batch_id: int) -> None:
         touched = upsert_samples(spark, store, batch, staging)
         if "hourly_steps" in derived:
-            refresh_hourly_steps(spark, store, touched, f"{out}/hourly_steps", staging)
+            refresh_hourly_steps(spark, store, touched, f"{out}/hourly_steps")
         if "minute_wear" in derived:
-            refresh_minute_wear(spark, store, touched, f"{out}/minute_wear", staging)
+            refresh_minute_wear(spark, store, touched, f"{out}/minute_wear")
         if "daily_adherence" in derived:
-            refresh_daily_adherence(spark, store, touched, f"{out}/daily_adherence", staging)
+            refresh_daily_adherence(spark, store, touched, f"{out}/daily_adherence")
 
     writer = (sample_stream(spark, source, max_files_per_trigger, file_glob).writeStream
               .foreachBatch(apply).option("checkpointLocation", checkpoint))
