@@ -26,3 +26,14 @@ def test_samples_are_sorted_only_after_they_are_dealt_out(spark):
     below = plan(kept).split("Exchange hashpartitioning")
     assert len(below) == 2 and "Sort" not in below[1]
     assert sorted(r["line"] for r in kept.collect()) == [0, 1]
+
+
+def test_minute_labels_are_not_broadcast(spark, tmp_path):
+    minute = spark.range(3).select(F.lit("p").alias("participant_id"), (F.col("id") * 60_000).alias("minute_ms"),
+                                   *(F.lit("sleep").alias(c) for c in W.LABEL_COLUMNS))
+    minute.write.parquet(f"{tmp_path}/states")
+    samples = spark.range(4).select(F.lit("p").alias("participant_id"), (F.col("id") * 60_000 + 5).alias("unixTimestampInMs"))
+    labeled = W.label_observations(samples, spark.read.parquet(f"{tmp_path}/states"))
+    assert "BroadcastExchange" not in plan(labeled.filter("state = 'sleep'"))
+    assert sorted((r["unixTimestampInMs"], r["state"]) for r in labeled.collect()) == [
+        (5, "sleep"), (60_005, "sleep"), (120_005, "sleep"), (180_005, None)]
