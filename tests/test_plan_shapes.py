@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.columns import MEASURE_COLUMNS
 from pulsegrid.operators import sleep as W
-from pulsegrid.operators.dedupe import first_in_read_order
+from pulsegrid.operators.dedupe import first_in_read_order, sample_agreement
 
 
 def plan(df):
@@ -37,3 +38,12 @@ def test_minute_labels_are_not_broadcast(spark, tmp_path):
     assert "BroadcastExchange" not in plan(labeled.filter("state = 'sleep'"))
     assert sorted((r["unixTimestampInMs"], r["state"]) for r in labeled.collect()) == [
         (5, "sleep"), (60_005, "sleep"), (120_005, "sleep"), (180_005, None)]
+
+
+def test_copies_are_compared_only_after_they_are_dealt_out(spark):
+    rows = spark.range(4).select(*((F.col("id") % 1).cast("string").alias(c) for c in ("participant_id", "data_type")), (F.col("id") % 2).alias("unixTimestampInMs"),
+                                 *(F.col("id").cast("double").alias(c) for c in MEASURE_COLUMNS))
+    agreement = sample_agreement(rows)
+    below = plan(agreement).split("Exchange hashpartitioning")
+    assert len(below) == 2 and "Aggregate" not in below[1]
+    assert [(r["n"], r["differ"]) for r in agreement.collect()] == [(2, True), (2, True)]
