@@ -22,12 +22,14 @@ def participant_pseudonym(participant: Column, secret: str) -> Column:
 def study_starts(spark: SparkSession, kept: DataFrame) -> DataFrame:
     """Each participant's earliest time, and the time of day that its clock showed then.
 
-    The clock is that of the earliest sample with a valid zone, or UTC.
+    The clock is that of the earliest sample with a valid zone, or UTC.  Each zone's
+    earliest time is found first, so that only these few rows are compared as a whole.
     """
     ms = F.col("unixTimestampInMs")
     zone = usable_zone(spark, trimmed_zone(F.col("timezone")))
     earliest = F.when(F.col("zone").isNotNull() & ms.isNotNull(), F.struct(ms, "data_type"))
-    starts = kept.withColumn("zone", zone).groupBy(PID).agg(F.min(ms).alias("start_ms"), F.min_by("zone", earliest).alias("zone"))
+    first = kept.groupBy(PID, "data_type", "timezone").agg(F.min(ms).alias("unixTimestampInMs")).withColumn("zone", zone)
+    starts = first.groupBy(PID).agg(F.min(ms).alias("start_ms"), F.min_by("zone", earliest).alias("zone"))
     wall = local_wall_clock(F.col("start_ms"), F.col("zone"))
     seconds = F.hour(wall) * 3600 + F.minute(wall) * 60 + F.floor(F.second(wall))
     return starts.select(F.col(PID).alias("start_of"), "start_ms", (seconds * 1000 + F.pmod("start_ms", F.lit(1000))).alias("day_ms"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pulsegrid.functions.columns import MEASURE_COLUMNS
 from pulsegrid.operators import sleep as W
 from pulsegrid.operators.dedupe import first_in_read_order, sample_agreement
+from pulsegrid.operators.release import study_starts
 
 
 def plan(df):
@@ -47,3 +48,11 @@ def test_copies_are_compared_only_after_they_are_dealt_out(spark):
     below = plan(agreement).split("Exchange hashpartitioning")
     assert len(below) == 2 and "Aggregate" not in below[1]
     assert [(r["n"], r["differ"]) for r in agreement.collect()] == [(2, True), (2, True)]
+
+
+def test_study_starts_sort_no_samples(spark):
+    kept = spark.range(4).select(F.lit("p").alias("participant_id"), F.lit("t").alias("data_type"), (F.col("id") * 1000).alias("unixTimestampInMs"),
+                                 F.when(F.col("id") > 1, "Asia/Tokyo").alias("timezone"))
+    starts = study_starts(spark, kept)
+    assert "Sort" not in plan(starts).split("Exchange hashpartitioning")[-1]
+    assert [tuple(r) for r in starts.collect()] == [("p", 0, 9 * 3_600_000)]
