@@ -56,3 +56,10 @@ def test_study_starts_sort_no_samples(spark):
     starts = study_starts(spark, kept)
     assert "Sort" not in plan(starts).split("Exchange hashpartitioning")[-1]
     assert [tuple(r) for r in starts.collect()] == [("p", 0, 9 * 3_600_000)]
+
+
+def test_kept_samples_stay_in_all_partitions(spark):
+    rows = spark.range(64).select((F.col("id") % 32).alias("k"), F.col("id").alias("line"))
+    kept = first_in_read_order(rows, ["k"], ["line"])
+    assert kept.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(r["line"] for r in kept.collect()) == list(range(32))
