@@ -25,9 +25,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.columns import (MINUTES_PER_DAY, MS_PER_DAY,
-                                         MS_PER_HOUR, MS_PER_MINUTE, floor_ms,
-                                         sum0)
+                                         MS_PER_HOUR, MS_PER_MINUTE, sum0)
 from pulsegrid.functions.zones import local_wall_clock, trimmed_zone, usable_zone
+from pulsegrid.operators.dedupe import with_minute
 
 PID = "participant_id"
 NIGHT_START_HOUR = 20
@@ -56,11 +56,10 @@ def minute_signals(kept: DataFrame, spark: SparkSession | None = None,
     sum.  Each signal is NULL when the minute has no such value.  With
     ``with_zone`` the minute also carries ``zone``, the valid IANA zone of
     its latest sample that has one.  Samples without a timestamp are left
-    out.  One grouped aggregation, partially aggregated before the shuffle.
+    out.  One grouped aggregation, without a shuffle if ``kept`` is dealt out by minute.
     """
     ms = F.col("unixTimestampInMs")
-    rows = (kept.filter(ms.isNotNull() & F.col(PID).isNotNull())
-                .withColumn("minute_ms", floor_ms(ms, MS_PER_MINUTE)))
+    rows = with_minute(kept).filter(ms.isNotNull() & F.col(PID).isNotNull())
     bpm, bbi = F.col("beatsPerMinute"), F.col("bbi")
     worn = F.coalesce(bbi > 0, F.lit(False)) | F.coalesce(bpm > 30, F.lit(False))
     aggs = [F.bool_or(worn).alias("wear_raw"),
@@ -372,13 +371,16 @@ def label_observations(kept: DataFrame, states: DataFrame) -> DataFrame:
     so a participant with many samples spreads over all partitions.  Stored
     minutes compress so well that Spark would take them for small and broadcast them.
     """
-    ms = F.col("unixTimestampInMs")
-    samples = kept.withColumn("minute_ms", floor_ms(ms, MS_PER_MINUTE))
+    samples = with_minute(kept)
     labels = states.select(PID, "minute_ms", *LABEL_COLUMNS).hint("merge")
     return (samples.join(labels, [PID, "minute_ms"], "left")
                    .withColumn("minute", F.timestamp_millis("minute_ms")))
 
 
+# Measures of a sample that the next summary reads.
+SUMMARISED = ["bbi", "beatsPerMinute", "stressLevel", "steps", "zeroCrossingCount"]
+
+
 def period_signal_summary(labeled: DataFrame) -> DataFrame:
     """Sample statistics per sleep or wake period and monitoring date."""
     ms = F.col("unixTimestampInMs")

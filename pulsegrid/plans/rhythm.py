@@ -8,12 +8,12 @@ from pulsegrid.operators import rhythm as R
 from pulsegrid.operators import sleep as W
 from pulsegrid.operators.clean import filter_plausible, PLAUSIBLE_RANGES
 from pulsegrid.operators.daily import STRESS
-from pulsegrid.operators.dedupe import kept_samples
+from pulsegrid.operators.dedupe import kept_by_minute, kept_samples
 from pulsegrid.sources.tables import device_samples
 
 
 def _kept(spark: SparkSession, root: str) -> DataFrame:
-    return kept_samples(device_samples(spark, root))
+    return kept_by_minute(device_samples(spark, root))
 
 
 def sleep_regularity(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.operators import daily as M
 from pulsegrid.operators import sleep as W
-from pulsegrid.operators.dedupe import kept_samples
+from pulsegrid.operators.dedupe import kept_by_minute
 from pulsegrid.plans.common import KEPT_SAMPLES_SQL as _KEPT
 from pulsegrid.session import scratch_path
 from pulsegrid.sources.tables import device_samples
@@ -22,7 +22,7 @@ PID = "participant_id"
 
 
 def _kept(spark: SparkSession, root: str) -> DataFrame:
-    return kept_samples(device_samples(spark, root))
+    return kept_by_minute(device_samples(spark, root))
 
 
 def _states(spark: SparkSession, root: str, clock: str = "utc") -> DataFrame:
@@ -158,7 +158,8 @@ def sleep_wake_labelling(spark: SparkSession, root: str, out: str | None = None,
     W.sleep_wake_periods(stored_periods).write.mode("overwrite").parquet(f"{out}/sleep_wake_periods")
     # Samples are deduplicated and joined with their labels once, for both outputs.
     work = scratch_path(spark, "labelled-samples")
-    W.label_observations(kept, states).write.parquet(work)
+    columns = [*LABEL_OUTPUT, *W.SUMMARISED]
+    W.label_observations(kept, states).select(*columns).write.parquet(work)
     labeled = spark.read.parquet(work)
     labeled.select(*LABEL_OUTPUT).write.mode("overwrite").parquet(f"{out}/label_observations")
     W.period_signal_summary(labeled).write.mode("overwrite").parquet(f"{out}/period_signal_summary")

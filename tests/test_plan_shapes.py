@@ -4,9 +4,12 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.columns import MEASURE_COLUMNS
 from pulsegrid.operators import sleep as W
-from pulsegrid.operators.dedupe import first_in_read_order, sample_agreement
+from pulsegrid.operators.dedupe import first_in_read_order, kept_by_minute, sample_agreement
 from pulsegrid.operators.release import study_starts
 
+MINUTE_SAMPLE = ("participant_id string, batch_folder string, data_type string, source_file string, line_no int, unixTimestampInMs long, "
+                 "steps double")
+
 
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
@@ -63,3 +66,12 @@ def test_kept_samples_stay_in_all_partitions(spark):
     kept = first_in_read_order(rows, ["k"], ["line"])
     assert kept.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert sorted(r["line"] for r in kept.collect()) == list(range(32))
+
+
+def test_samples_reach_their_minutes_in_one_shuffle(spark):
+    samples = spark.createDataFrame([("p", "b", "t", "f", 1, 5, 700.0), ("p", "c", "t", "f", 1, 5, 800.0), ("p", "c", "t", "f", 2, 60_000, 0.0),
+                                     ("p", "c", "t", "f", 3, None, 0.0)], MINUTE_SAMPLE)
+    signals = W.minute_signals(kept_by_minute(samples.withColumns({
+        "bbi": F.col("steps"), "beatsPerMinute": F.lit(None).cast("double"), "zeroCrossingCount": F.lit(0.0)})))
+    assert plan(signals).count("Exchange") == 1
+    assert sorted((r["minute_ms"], r["wear_raw"], r["steps"]) for r in signals.collect()) == [(0, True, 700.0), (60_000, False, 0.0)]
