@@ -3,8 +3,9 @@
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.columns import MEASURE_COLUMNS
+from pulsegrid.operators import dedupe
 from pulsegrid.operators import sleep as W
-from pulsegrid.operators.dedupe import first_in_read_order, kept_by_minute, sample_agreement
+from pulsegrid.operators.dedupe import first_in_read_order, kept_by_minute, kept_samples, sample_agreement
 from pulsegrid.operators.release import study_starts
 
 MINUTE_SAMPLE = ("participant_id string, batch_folder string, data_type string, source_file string, line_no int, unixTimestampInMs long, "
@@ -75,3 +76,15 @@ def test_samples_reach_their_minutes_in_one_shuffle(spark):
         "bbi": F.col("steps"), "beatsPerMinute": F.lit(None).cast("double"), "zeroCrossingCount": F.lit(0.0)})))
     assert plan(signals).count("Exchange") == 1
     assert sorted((r["minute_ms"], r["wear_raw"], r["steps"]) for r in signals.collect()) == [(0, True, 700.0), (60_000, False, 0.0)]
+
+
+def numbered_samples(spark, n):
+    values = {"unixTimestampInMs": F.col("id") * 1000, "line_no": F.col("id")}
+    return spark.range(n).select(*(values.get(name, F.col("id") % 1).cast(kind).alias(name)
+                                   for name, kind in (x.split() for x in MINUTE_SAMPLE.split(", "))))
+
+
+def test_larger_studies_get_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "TASK_ROWS", 10, raising=False)
+    kept = kept_samples(numbered_samples(spark, 995))
+    assert kept.rdd.getNumPartitions() == 100 and kept.count() == 995
