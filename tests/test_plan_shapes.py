@@ -88,3 +88,9 @@ def test_larger_studies_get_more_partitions(spark, monkeypatch):
     monkeypatch.setattr(dedupe, "TASK_ROWS", 10, raising=False)
     kept = kept_samples(numbered_samples(spark, 995))
     assert kept.rdd.getNumPartitions() == 100 and kept.count() == 995
+
+
+def test_larger_studies_get_more_partitions_by_minute(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "TASK_ROWS", 10, raising=False)
+    kept = kept_by_minute(numbered_samples(spark, 995))
+    assert kept.rdd.getNumPartitions() == 100 and kept.count() == 995
