@@ -6,6 +6,7 @@ from pulsegrid.functions.columns import MEASURE_COLUMNS
 from pulsegrid.operators import dedupe
 from pulsegrid.operators import sleep as W
 from pulsegrid.operators.dedupe import first_in_read_order, kept_by_minute, kept_samples, sample_agreement
+from pulsegrid.operators.quality import qc_coverage
 from pulsegrid.operators.release import study_starts
 
 MINUTE_SAMPLE = ("participant_id string, batch_folder string, data_type string, source_file string, line_no int, unixTimestampInMs long, "
@@ -94,3 +95,11 @@ def test_larger_studies_get_more_partitions_by_minute(spark, monkeypatch):
     monkeypatch.setattr(dedupe, "TASK_ROWS", 10, raising=False)
     kept = kept_by_minute(numbered_samples(spark, 995))
     assert kept.rdd.getNumPartitions() == 100 and kept.count() == 995
+
+
+def test_coverage_shuffles_samples_once(spark):
+    kept = kept_samples(numbered_samples(spark, 5)).withColumns({c: F.lit(None).cast("date") for c in ("date_utc", "date_local")})
+    coverage = qc_coverage(kept)
+    shuffles = [x for x in plan(coverage).splitlines() if "Exchange hashpartitioning" in x]
+    assert sum("unixTimestampInMs" in x for x in shuffles) == 1
+    assert [(r["n_rows"], r["n_unique_ts"], r["n_dup_ts"], r["n_days_utc"]) for r in coverage.collect()] == [(5, 5, 0, 1)]
