@@ -16,7 +16,7 @@ update can change, from the store's rows of those partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,7 +44,7 @@ def _dedupe(rows: DataFrame) -> DataFrame:
 
 
 def upsert_samples(spark: SparkSession, store: str, incoming: DataFrame,
-                   staging_root: str) -> DataFrame:
+                   staging_root: str) -> list[Row]:
     """Merge raw sample rows into the store; return the touched (person, month)."""
     prepared = _keyed(null_nan_measures(incoming))
     return upsert(spark, store, prepared, STORE_PARTITIONS, _dedupe, staging_root)
@@ -60,11 +60,11 @@ def stored_samples(spark: SparkSession, store: str, columns: list[str] | None =
 
 # ------------------------------------------------------------- derived tables
 
-def _touched_rows(spark: SparkSession, store: str, touched: DataFrame, partitions: list[str] = STORE_PARTITIONS) -> DataFrame:
+def _touched_rows(spark: SparkSession, store: str, touched: list[Row], partitions: list[str] = STORE_PARTITIONS) -> DataFrame:
     return read_store(spark, store).filter(touched_filter(touched, partitions))
 
 
-def refresh_hourly_steps(spark: SparkSession, store: str, touched: DataFrame, out: str) -> None:
+def refresh_hourly_steps(spark: SparkSession, store: str, touched: list[Row], out: str) -> None:
     """Recompute the hourly step rows of the touched participants and months."""
     steps = _touched_rows(spark, store, touched).filter(F.col("data_type") == M.STEP)
     hourly = M.hourly_steps(steps).withColumn("unixTimestampInMs", F.unix_millis("hour_start"))
@@ -72,14 +72,14 @@ def refresh_hourly_steps(spark: SparkSession, store: str, touched: DataFrame, ou
         "participant_id", "hour_start", "date", "hourly_steps", "over_100_flag", *STORE_PARTITIONS), STORE_PARTITIONS)
 
 
-def refresh_minute_wear(spark: SparkSession, store: str, touched: DataFrame, out: str) -> None:
+def refresh_minute_wear(spark: SparkSession, store: str, touched: list[Row], out: str) -> None:
     """Recompute the raw wear of every observed minute of the touched participants and months."""
     minutes = W.minute_signals(_touched_rows(spark, store, touched)).withColumnRenamed("minute_ms", "unixTimestampInMs")
     overwrite_partitions(out, _keyed(minutes).select(
         "participant_id", F.timestamp_millis("unixTimestampInMs").alias("minute"), "wear_raw", *STORE_PARTITIONS), STORE_PARTITIONS)
 
 
-def refresh_daily_adherence(spark: SparkSession, store: str, touched: DataFrame, out: str,
+def refresh_daily_adherence(spark: SparkSession, store: str, touched: list[Row], out: str,
                             cap_min: float = 5.0) -> None:
     """Recompute the adherence of the touched participants.
 
